@@ -25,6 +25,8 @@ from cabflow.session import work_path
 from cabflow.sources import reports as report_io
 from cabflow.sources import tables
 from cabflow.sources import trips as trip_io
+from cabflow.streaming import jobs as stream_jobs
+from cabflow.streaming import sources as stream_sources
 
 # Job start and report instant of the registered report queries (delay 2 s).
 JOB_STARTED_AT = "2013-01-01 12:30:00.900"
@@ -203,3 +205,43 @@ def all_time_route_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact route counts over all clean in-grid trips (the basis of the all-time rankings)."""
     return count_routes(cleaning.clean_grid_trips(_trips(spark, base)))
 
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_path(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def sliding_route_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The trip table read as a stream; closed windows' exact-route counts."""
+    sink, checkpoint = _stream_paths(spark, "sliding_route_counts")
+    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    return stream_jobs.run_sliding_route_counts(spark, trips, sink, checkpoint)
+
+
+def sliding_top_routes(spark: SparkSession, base: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "sliding_top_routes")
+    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="coords")
+
+
+def sliding_top_cell_routes(spark: SparkSession, base: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "sliding_top_cell_routes")
+    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="cell")
+
+
+def stream_clean_trips(spark: SparkSession, base: str) -> DataFrame:
+    """The feed-line table read as a stream, passed on as clean in-grid trips."""
+    sink, checkpoint = _stream_paths(spark, "stream_clean_trips")
+    parsed = stream_sources.trip_line_stream(spark, base, "trip_lines.parquet")
+    return stream_jobs.run_clean_trip_stream(spark, parsed, sink, checkpoint)
+
+
+def live_report_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines as a stream; after each trigger the wall-clock report is rewritten."""
+    root = work_path(spark, "live_report_stream")
+    parsed = stream_sources.trip_line_stream(spark, base, "trip_lines.parquet")
+    return stream_jobs.run_live_report_stream(
+        spark, parsed, f"{root}/trips", f"{root}/report", f"{root}/checkpoint"
+    )
