@@ -31,6 +31,7 @@ from cabflow.plans.flagship import windowed_trips
 from cabflow.sources.reports import (
     append_report,
     read_report,
+    read_report_history,
     read_run_audit,
     write_report,
     write_report_text,
@@ -95,7 +96,7 @@ def append_report_history(
     eligible = requests.where(F.coalesce(F.col("top_k"), F.lit(TOP_K)) == TOP_K)
     answers = report_requests_job(eligible, trips, grid)
     append_report(spread_request_reports(answers), history_path)
-    return read_report(spark, history_path, tagged=True)
+    return read_report_history(spark, history_path)
 
 
 def main(argv: list[str] | None = None) -> None:

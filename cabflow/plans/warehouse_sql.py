@@ -51,9 +51,11 @@ _STARTLABEL = "CAST(pickup_latitude AS VARCHAR) || ' ' || CAST(pickup_longitude
 _ENDLABEL = "CAST(dropoff_latitude AS VARCHAR) || ' ' || CAST(dropoff_longitude AS VARCHAR)"
 _COORDS = "pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude"
 
-# Clean in-grid trips, the replay window and the trips inside it.
-_BASE = f"""
-WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID}),
+
+def _base(source: str = "taxi_trips", prefix: str = "") -> str:
+    """Clean in-grid trips of ``source``, the replay window and the trips inside it."""
+    return f"""
+WITH {prefix}grid AS (SELECT {_COLS} FROM {source} WHERE {_CLEAN} AND {_GRID}),
 bounds AS (
   SELECT max(dropoff_datetime) - INTERVAL {WINDOW_MINUTES} MINUTE AS ws, max(dropoff_datetime) AS we FROM grid
 ),
@@ -62,6 +64,9 @@ win AS (
   WHERE g.pickup_datetime BETWEEN b.ws AND b.we AND g.dropoff_datetime BETWEEN b.ws AND b.we
 )"""
 
+
+_BASE = _base()
+
 CLEAN_TRIPS_SQL = f"SELECT {_UTC_COLS} FROM taxi_trips WHERE {_CLEAN}"
 
 CLEAN_GRID_TRIPS_SQL = f"SELECT {_UTC_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID}"
@@ -154,8 +159,9 @@ _SPREAD = ",\n  ".join(
 )
 
 
-def _report(key: str) -> str:
-    return _BASE + f""",
+def report_sql(key: str, base: str = _BASE) -> str:
+    """The one-row 23-column report over the window of ``base``."""
+    return base + f""",
 ranked AS ({_ranked('win', key, REPORT_SLOTS)})
 SELECT timezone('UTC', b.ws) AS pickup_datetime, timezone('UTC', b.we) AS dropoff_datetime,
   {_SPREAD},
@@ -164,8 +170,8 @@ FROM bounds b LEFT JOIN ranked r ON true
 GROUP BY b.ws, b.we"""
 
 
-ROUTES_REPORT_SQL = _report("coords")
-CELL_ROUTES_REPORT_SQL = _report("cell")
+ROUTES_REPORT_SQL = report_sql("coords")
+CELL_ROUTES_REPORT_SQL = report_sql("cell")
 
 CLEANING_FUNNEL_SQL = _BASE + f"""
 SELECT (SELECT count(*) FROM taxi_trips) AS raw_rows,
@@ -270,6 +276,150 @@ WHERE window_end <= (SELECT max(dropoff_datetime) FROM grid) - INTERVAL 1 MINUTE
 GROUP BY ALL"""
 
 
+_TS = r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)"
+_INT = r"-?\d+"
+_DEC = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_TYPES = {
+    "pickup_datetime": "ts", "dropoff_datetime": "ts", "trip_time_in_secs": "int",
+    "medallion": "str", "hack_license": "str", "payment_type": "str",
+}
+
+
+def _typed(name: str, field: str) -> str:
+    kind = _TYPES.get(name, "dbl")
+    if kind == "str":
+        return f"nullif({field}, '')"
+    if kind == "ts":
+        return (
+            f"CASE WHEN regexp_full_match({field}, '{_TS}') "
+            f"THEN TRY_CAST(replace(replace({field}, 'T', ' '), 'Z', '') AS TIMESTAMP) END"
+        )
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({field}, '{_INT}') THEN TRY_CAST({field} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({field}, '{_DEC}') THEN TRY_CAST({field} AS DOUBLE) END"
+
+
+# Feed lines split at every comma and typed strictly; one row per non-empty line.
+PARSED_LINES_SQL = (
+    "SELECT line_id, source_file, "
+    + ", ".join(f"{_typed(c, f'f[{i + 1}]')} AS {c}" for i, c in enumerate(TRIP_COLUMNS))
+    + " FROM (SELECT line_id, source_file, string_split(line, ',') AS f FROM trip_lines WHERE line <> '')"
+)
+
+INGEST_TRIP_FILES_SQL = PARSED_LINES_SQL
+
+STREAM_CLEAN_TRIPS_SQL = (
+    f"SELECT line_id, {_COLS} FROM ({PARSED_LINES_SQL}) WHERE {_CLEAN} AND {_GRID}"
+)
+
+_BAD = ", ".join(
+    f"CASE WHEN f[{i + 1}] IS NOT NULL AND f[{i + 1}] <> '' AND ({_typed(c, f'f[{i + 1}]')}) IS NULL "
+    f"THEN '{c}' END"
+    for i, c in enumerate(TRIP_COLUMNS)
+    if _TYPES.get(c, "dbl") != "str"
+)
+
+MALFORMED_TRIP_LINES_SQL = f"""
+SELECT line_id, source_file, field_count, bad_fields FROM (
+  SELECT line_id, source_file, CAST(len(f) AS INTEGER) AS field_count,
+         list_filter([{_BAD}], lambda x: x IS NOT NULL) AS bad_fields
+  FROM (SELECT line_id, source_file, string_split(line, ',') AS f FROM trip_lines WHERE line <> '')
+) WHERE field_count <> {len(TRIP_COLUMNS)} OR len(bad_fields) > 0"""
+
+LATE_TRIPS_SQL = f"""
+WITH grid AS (SELECT line_id, source_file, dropoff_datetime FROM ({PARSED_LINES_SQL}) WHERE {_CLEAN} AND {_GRID}),
+per_file AS (SELECT source_file, max(dropoff_datetime) AS file_max FROM grid GROUP BY source_file),
+earlier AS (
+  SELECT source_file,
+         max(file_max) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM per_file
+)
+SELECT g.line_id, g.source_file, g.dropoff_datetime,
+       CAST(floor(epoch(e.m)) - floor(epoch(g.dropoff_datetime)) AS BIGINT) AS lateness_sec
+FROM grid g JOIN earlier e USING (source_file)
+WHERE g.dropoff_datetime < e.m - INTERVAL 1 MINUTE"""
+
+_RT = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?"
+
+
+def _report_field(i: int) -> str:
+    return f"CASE WHEN f[{i}] IN ('NULL', '') THEN NULL ELSE f[{i}] END"
+
+
+READ_REPORT_LINES_SQL = f"""
+SELECT line_id,
+  CASE WHEN regexp_full_match({_report_field(1)}, '{_RT}') THEN TRY_CAST(f[1] AS TIMESTAMP) END AS pickup_datetime,
+  CASE WHEN regexp_full_match({_report_field(2)}, '{_RT}') THEN TRY_CAST(f[2] AS TIMESTAMP) END AS dropoff_datetime,
+  {", ".join(f"{_report_field(2 * i + 1)} AS start_cell_id_{i}, {_report_field(2 * i + 2)} AS end_cell_id_{i}" for i in range(1, REPORT_SLOTS + 1))},
+  CASE WHEN regexp_full_match({_report_field(23)}, '{_INT}') THEN TRY_CAST(f[23] AS BIGINT) END AS delay_in_sec
+FROM (SELECT line_id, line, string_split(line, '|') AS f FROM report_lines)
+WHERE line <> '' AND len(f) = 23"""
+
+_LINE_FIELDS = ", ".join(
+    ["coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), 'NULL')",
+     "coalesce(strftime(dropoff_datetime, '%Y-%m-%d %H:%M:%S'), 'NULL')"]
+    + [f"coalesce({c}, 'NULL')" for i in range(1, REPORT_SLOTS + 1) for c in (f"start_cell_id_{i}", f"end_cell_id_{i}")]
+    + ["coalesce(CAST(delay_in_sec AS VARCHAR), 'NULL')"]
+)
+
+WRITE_REPORT_TEXT_SQL = f"SELECT concat_ws('|', {_LINE_FIELDS}) AS line FROM ({ROUTES_REPORT_SQL})"
+
+
+def _request_ranks(key: str) -> str:
+    if key == "coords":
+        return f"""
+  SELECT request_id, k, {_STARTLABEL} AS startcell, {_ENDLABEL} AS endcell, count,
+         row_number() OVER (PARTITION BY request_id ORDER BY count DESC, {_COORDS}) AS rn
+  FROM (SELECT request_id, k, {_COORDS}, count(*) AS count FROM hits WHERE NOT cell
+        GROUP BY request_id, k, {_COORDS})"""
+    return f"""
+  SELECT request_id, k, startcell, endcell, count,
+         row_number() OVER (PARTITION BY request_id ORDER BY count DESC, startcell, endcell) AS rn
+  FROM (SELECT request_id, k, {_STARTCELL} AS startcell, {_ENDCELL} AS endcell, count(*) AS count
+        FROM hits WHERE cell GROUP BY ALL)"""
+
+
+REPORT_REQUESTS_JOB_SQL = f"""
+WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID}),
+rq AS (
+  SELECT request_id, requested_at,
+         coalesce(live_flag = 'Y', false) AS live, coalesce(route_key = 'cell', false) AS cell,
+         coalesce(window_minutes, {WINDOW_MINUTES}) AS m, coalesce(top_k, {TOP_K}) AS k,
+         CAST(floor(epoch(timezone('UTC', requested_at))) - floor(epoch(
+           CASE WHEN {_START_TEXT} THEN TRY_CAST(job_start_text AS TIMESTAMP) END)) AS BIGINT) AS delay_in_sec
+  FROM report_requests
+),
+ends AS (SELECT *, CASE WHEN live THEN requested_at ELSE (SELECT max(dropoff_datetime) FROM grid) END AS we FROM rq),
+wins AS (SELECT *, we - to_minutes(CAST(m AS BIGINT)) AS ws FROM ends),
+hits AS (
+  SELECT w.request_id, w.cell, w.k, g.* FROM wins w JOIN grid g
+    ON g.pickup_datetime BETWEEN w.ws AND w.we AND g.dropoff_datetime BETWEEN w.ws AND w.we
+),
+ranked AS ({_request_ranks("coords")}
+  UNION ALL {_request_ranks("cell")}
+),
+routes AS (
+  SELECT request_id,
+         list({{'startcell': startcell, 'endcell': endcell, 'count': count}} ORDER BY rn) AS routes
+  FROM ranked WHERE rn <= k GROUP BY request_id
+)
+SELECT w.request_id, timezone('UTC', w.ws) AS window_start, timezone('UTC', w.we) AS window_end,
+       coalesce(r.routes, []) AS routes, w.delay_in_sec
+FROM wins w LEFT JOIN routes r USING (request_id)"""
+
+_HISTORY_SPREAD = ",\n  ".join(
+    f"routes[{i}].startcell AS start_cell_id_{i}, routes[{i}].endcell AS end_cell_id_{i}"
+    for i in range(1, REPORT_SLOTS + 1)
+)
+
+APPEND_REPORT_HISTORY_SQL = f"""
+SELECT request_id, window_start AS pickup_datetime, window_end AS dropoff_datetime,
+  {_HISTORY_SPREAD},
+  delay_in_sec
+FROM ({REPORT_REQUESTS_JOB_SQL})
+WHERE request_id IN (SELECT request_id FROM report_requests WHERE coalesce(top_k, {TOP_K}) = {TOP_K})"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries SQL can state exactly."""
     return {
@@ -299,4 +449,12 @@ def oracle_queries() -> dict[str, str]:
         "sliding_route_counts": SLIDING_ROUTE_COUNTS_SQL,
         "sliding_top_routes": SLIDING_TOP_ROUTES_SQL,
         "sliding_top_cell_routes": SLIDING_TOP_CELL_ROUTES_SQL,
+        "ingest_trip_files": INGEST_TRIP_FILES_SQL,
+        "stream_clean_trips": STREAM_CLEAN_TRIPS_SQL,
+        "malformed_trip_lines": MALFORMED_TRIP_LINES_SQL,
+        "late_trips": LATE_TRIPS_SQL,
+        "read_report_lines": READ_REPORT_LINES_SQL,
+        "write_report_text": WRITE_REPORT_TEXT_SQL,
+        "report_requests_job": REPORT_REQUESTS_JOB_SQL,
+        "append_report_history": APPEND_REPORT_HISTORY_SQL,
     }

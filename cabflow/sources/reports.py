@@ -24,6 +24,10 @@ REPORT_CSV_OPTIONS = {
     "timestampFormat": REPORT_TIME_FORMAT,
 }
 
+# Report history keeps window bounds to the microsecond: live windows end at
+# request instants with fractions of a second.
+HISTORY_CSV_OPTIONS = {**REPORT_CSV_OPTIONS, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def write_report_text(report: DataFrame, path: str, sep: str = "|") -> None:
     """Overwrite ``path`` with one delimited text line per report row."""
@@ -84,16 +88,22 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def append_report(report: DataFrame, path: str) -> None:
-    """Append report rows to an accumulating CSV folder; earlier files stay as they are."""
-    report.write.mode("append").options(**REPORT_CSV_OPTIONS).csv(path)
+    """Append report rows to an accumulating CSV folder; earlier files stay as they are.
+
+    Times keep their microseconds (``yyyy-MM-dd HH:mm:ss.SSSSSS``).
+    """
+    report.write.mode("append").options(**HISTORY_CSV_OPTIONS).csv(path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read a report CSV folder written by :func:`write_report`."""
+    return spark.read.schema(REPORT_SCHEMA).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
-def read_report(spark: SparkSession, path: str, tagged: bool = False) -> DataFrame:
-    """Read a report CSV folder written by :func:`write_report` or :func:`append_report`."""
-    schema = REPORT_SCHEMA
-    if tagged:
-        schema = T.StructType([T.StructField("request_id", T.LongType(), True), *REPORT_SCHEMA.fields])
-    return spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).csv(path)
+def read_report_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read an accumulated, request-tagged report folder written by :func:`append_report`."""
+    schema = T.StructType([T.StructField("request_id", T.LongType(), True), *REPORT_SCHEMA.fields])
+    return spark.read.schema(schema).options(**HISTORY_CSV_OPTIONS).csv(path)
 
 
 def export_ranking(ranking: DataFrame, path: str) -> None:
