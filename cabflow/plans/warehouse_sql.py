@@ -52,7 +52,7 @@ _ENDLABEL = "CAST(dropoff_latitude AS VARCHAR) || ' ' || CAST(dropoff_longitude
 _COORDS = "pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude"
 
 
-def _base(source: str = "taxi_trips", prefix: str = "") -> str:
+def base_sql(source: str = "taxi_trips", prefix: str = "") -> str:
     """Clean in-grid trips of ``source``, the replay window and the trips inside it."""
     return f"""
 WITH {prefix}grid AS (SELECT {_COLS} FROM {source} WHERE {_CLEAN} AND {_GRID}),
@@ -65,7 +65,7 @@ win AS (
 )"""
 
 
-_BASE = _base()
+_BASE = base_sql()
 
 CLEAN_TRIPS_SQL = f"SELECT {_UTC_COLS} FROM taxi_trips WHERE {_CLEAN}"
 
