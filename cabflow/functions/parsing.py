@@ -88,6 +88,18 @@ def field_is_bad(name: str, text: Column) -> Column:
     return present & typed_field(name, text).isNull()
 
 
+def once(*cols: Column) -> Column:
+    """A generator emitting ``cols`` once per row, computed exactly once.
+
+    Catalyst inlines projected expressions into every later filter and
+    projection that uses them, so a costly parse (a regex, a split) would run
+    once per use.  Predicates are never pushed below a generator's output,
+    and ``inline`` of a one-element array is a cheap, code-generated
+    generator, so the values leave it materialized.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def split_fields(line: Column) -> Column:
     """Split a raw feed line at every comma, keeping empty trailing fields."""
     return F.split(line, ",", -1)

@@ -10,6 +10,10 @@ each partition's overall maximum is a tiny table (one row per partition),
 whose exclusive prefix maximum is broadcast back; within a partition a
 window function adds the running maximum of earlier files.  Only per-file
 rows move; trip rows are joined to their file's M(f) by file name.
+
+The per-file table (one row per file) is written once as a Parquet table in
+the shared checkpoint folder, which cuts its lineage: the feed is parsed
+twice in all, once for the per-file maxima and once to judge each trip.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_GRID, LATENESS_SECONDS, Grid
 from cabflow.operators.cleaning import clean_grid_trips
+from cabflow.session import work_path
 
-# Partitions of the per-file table for the distributed running maximum.
-FILE_PARTITIONS = 64
+# Files per range partition of the per-file table in the distributed running maximum.
+FILES_PER_PARTITION = 20_000
 
 
-def earlier_files_max(per_file: DataFrame, partitions: int = FILE_PARTITIONS) -> DataFrame:
+def earlier_files_max(per_file: DataFrame, partitions: int) -> DataFrame:
     """For each ``source_file``, the greatest ``file_max`` over files sorting before it."""
     ranged = per_file.repartitionByRange(partitions, "source_file").withColumn(
         "_part", F.spark_partition_id()
@@ -45,7 +50,7 @@ def late_trips(
     parsed_lines: DataFrame,
     grid: Grid = DEFAULT_GRID,
     lateness_seconds: int = LATENESS_SECONDS,
-    partitions: int = FILE_PARTITIONS,
+    files_per_partition: int = FILES_PER_PARTITION,
 ) -> DataFrame:
     """Late lines: (line_id, source_file, dropoff_datetime, lateness_sec).
 
@@ -54,7 +59,11 @@ def late_trips(
     file are never late; repeated lines are judged separately.
     """
     trips = clean_grid_trips(parsed_lines, grid).select("line_id", "source_file", "dropoff_datetime")
-    per_file = trips.groupBy("source_file").agg(F.max("dropoff_datetime").alias("file_max"))
+    spark = parsed_lines.sparkSession
+    files_path = work_path(spark, "late_trips_files")
+    trips.groupBy("source_file").agg(F.max("dropoff_datetime").alias("file_max")).write.parquet(files_path)
+    per_file = spark.read.parquet(files_path)
+    partitions = max(1, -(-per_file.count() // files_per_partition))
     earlier = earlier_files_max(per_file, partitions).where(F.col("earlier_max").isNotNull())
     judged = trips.join(earlier, "source_file")
     late = judged.where(

@@ -13,21 +13,24 @@ requests are answered together:
    containment test follows.  The window side is small and is broadcast when
    Spark's size estimate allows; otherwise both sides shuffle on the bucket,
    and AQE splits a hot bucket.
-4. Routes are counted per (window, route) and ranked per window, keeping at
-   most the largest requested depth per window and task before the shuffle.
+4. Routes are counted per (window, route) in one aggregation for both route
+   kinds and ranked per window, keeping at most the largest requested depth
+   per window and task before the shuffle.
 5. Each request takes its own first k routes, as a rank-sorted array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_GRID, TOP_K, WINDOW_MINUTES, Grid
 from cabflow.functions.clock import elapsed_seconds, minutes as minutes_interval
 from cabflow.functions.parsing import fraction_timestamp
 from cabflow.operators.cleaning import clean_grid_trips
-from cabflow.operators.routes import cell_route_counts, rank_routes_per_group, route_counts
+from cabflow.functions.labels import dropoff_label, pickup_label
+from cabflow.operators.grid import end_cell, start_cell
+from cabflow.schema import COORD_KEY
 from cabflow.operators.windows import latest_dropoff_micros
 
 # Width of the time buckets used to range-join trips to request windows.
@@ -104,6 +107,33 @@ def window_trip_join(
     return keyed.join(spans, "_bucket").where(inside).drop("_bucket")
 
 
+def rank_mixed_routes(pairs: DataFrame, k: int, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Rank routes per window where each window ranks exact routes or cell routes.
+
+    One aggregation serves both kinds: a cell window's rows carry cell labels
+    and null coordinates; an exact window's rows carry coordinate labels and
+    the coordinates themselves (a label names exactly one coordinate pair, so
+    adding the coordinates to the key splits no group).  Ordering by count,
+    then the coordinates, then the labels gives each kind its own tie rule.
+    """
+    cell = F.col("cell")
+    keyed = pairs.select(
+        "window_start",
+        "window_end",
+        "cell",
+        F.when(cell, start_cell(grid)).otherwise(pickup_label()).alias("startcell"),
+        F.when(cell, end_cell(grid)).otherwise(dropoff_label()).alias("endcell"),
+        *[F.when(~cell, F.col(c)).alias(c) for c in COORD_KEY],
+    )
+    group = ["window_start", "window_end", "cell"]
+    counts = keyed.groupBy(*group, "startcell", "endcell", *COORD_KEY).agg(F.count(F.lit(1)).alias("count"))
+    spec = Window.partitionBy(*group).orderBy(
+        F.col("count").desc(), *[F.col(c).asc() for c in COORD_KEY], "startcell", "endcell"
+    )
+    ranked = counts.withColumn("rank", F.row_number().over(spec).cast("int")).where(F.col("rank") <= F.lit(k))
+    return ranked.select(*group, "rank", "startcell", "endcell", "count")
+
+
 def report_requests_job(
     requests: DataFrame,
     trips: DataFrame,
@@ -120,14 +150,7 @@ def report_requests_job(
     )
     max_k = windows.agg(F.max("k")).first()[0] or 0
     pairs = window_trip_join(clean, windows, bucket_minutes)
-    group = ["window_start", "window_end"]
-    coords = rank_routes_per_group(
-        route_counts(pairs.where(~F.col("cell")), by=group), group, max_k, "coords"
-    ).select(*group, F.lit(False).alias("cell"), "rank", "startcell", "endcell", "count")
-    cells = rank_routes_per_group(
-        cell_route_counts(pairs.where(F.col("cell")), grid, by=group), group, max_k, "cell"
-    ).select(*group, F.lit(True).alias("cell"), "rank", "startcell", "endcell", "count")
-    ranked = coords.unionByName(cells)
+    ranked = rank_mixed_routes(pairs, max_k, grid)
     picked = (
         asked.select("request_id", "window_start", "window_end", "cell", "k")
         .join(ranked, ["window_start", "window_end", "cell"])

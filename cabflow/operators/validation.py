@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow.functions.parsing import field_is_bad, split_fields
+from cabflow.functions.parsing import field_is_bad, once, split_fields
 from cabflow.schema import TRIP_COLUMNS, trip_type
 
 _TYPED = [c for c in TRIP_COLUMNS if not isinstance(trip_type(c), T.StringType)]
@@ -19,8 +19,9 @@ def flag_trip_lines(lines: DataFrame) -> DataFrame:
     present, non-empty and invalid under the feed parsing rules; text columns
     are never bad and empty fields are missing values, not faults.
     """
-    fields = split_fields(F.col("line"))
-    checked = lines.where(F.col("line") != "").withColumn("_f", fields)
+    checked = lines.where(F.col("line") != "").select(
+        "line_id", "source_file", "line", once(split_fields(F.col("line")).alias("_f"))
+    )
     flags = [
         F.when(field_is_bad(name, F.get(F.col("_f"), TRIP_COLUMNS.index(name))), F.lit(name))
         for name in _TYPED

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.clock import REPORT_TIME_FORMAT
 from cabflow.functions.parsing import (
+    once,
     split_fields,
     trip_fields_from_array,
     trip_fields_from_text_columns,
@@ -48,7 +49,7 @@ def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
     the 17th are ignored; an invalid field is null.
     """
     text = spark.read.schema(TRIP_TEXT_SCHEMA).options(**FEED_CSV_OPTIONS).csv(path)
-    return text.select(*trip_fields_from_text_columns())
+    return text.select(once(*trip_fields_from_text_columns()))
 
 
 def read_trips_native(spark: SparkSession, path: str) -> DataFrame:
@@ -80,12 +81,13 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trips from a table of feed lines, carrying ``line_id`` and ``source_file``.
 
     One row per non-empty line.  Header lines and repeated lines become rows
-    like any other; there is no de-duplication.
+    like any other; there is no de-duplication.  Each line is split once and
+    each field converted once (see :func:`cabflow.functions.parsing.once`).
     """
-    fields = split_fields(F.col("line"))
-    return lines.where(F.col("line") != "").select(
-        "line_id", "source_file", *trip_fields_from_array(fields)
+    split = lines.where(F.col("line") != "").select(
+        "line_id", "source_file", once(split_fields(F.col("line")).alias("_f"))
     )
+    return split.select("line_id", "source_file", once(*trip_fields_from_array(F.col("_f"))))
 
 
 def write_trip_table(trips: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.functions.parsing import trip_fields_from_text_columns
+from cabflow.functions.parsing import once, trip_fields_from_text_columns
 from cabflow.schema import TRIP_LINE_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_SCHEMA
 from cabflow.sources.trips import FEED_CSV_OPTIONS, parse_trip_lines
 
@@ -46,4 +46,4 @@ def trip_csv_stream(
     micro-batch (one by default, so each file is its own trigger).
     """
     reader = _reader(spark, glob, max_files_per_trigger).schema(TRIP_TEXT_SCHEMA).options(**FEED_CSV_OPTIONS)
-    return reader.csv(directory).select(*trip_fields_from_text_columns())
+    return reader.csv(directory).select(once(*trip_fields_from_text_columns()))
