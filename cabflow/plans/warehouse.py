@@ -115,6 +115,10 @@ def top_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
     return flagship.top_routes_all_time(_trips(spark, base))
 
 
+def top_cell_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
+    return flagship.top_routes_all_time(_trips(spark, base), key="cell")
+
+
 def top_routes_every_window(spark: SparkSession, base: str) -> DataFrame:
     return flagship.top_routes_every_window(_trips(spark, base))
 

@@ -146,6 +146,14 @@ TOP_ROUTES_ALL_TIME_SQL = f"""
 WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID})
 SELECT rank, startcell, endcell, count FROM ({_ranked('grid', 'coords')}) ORDER BY rank"""
 
+TOP_CELL_ROUTES_ALL_TIME_SQL = f"""
+WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID})
+SELECT rank, startcell, endcell, count FROM ({_ranked('grid', 'cell')}) ORDER BY rank"""
+
+ALL_TIME_ROUTE_COUNTS_SQL = f"""
+SELECT {_COORDS}, {_STARTLABEL} AS startcell, {_ENDLABEL} AS endcell, count(*) AS count
+FROM taxi_trips WHERE {_CLEAN} AND {_GRID} GROUP BY {_COORDS}"""
+
 RANKING_SLOTS_SQL = _BASE + f"""
 SELECT count(*) AS found, {REPORT_SLOTS} - count(*) AS missing FROM ({_ranked('win', 'coords')})"""
 
@@ -441,6 +449,8 @@ def oracle_queries() -> dict[str, str]:
         "cell_routes_report": CELL_ROUTES_REPORT_SQL,
         "ranking_slots": RANKING_SLOTS_SQL,
         "top_routes_all_time": TOP_ROUTES_ALL_TIME_SQL,
+        "top_cell_routes_all_time": TOP_CELL_ROUTES_ALL_TIME_SQL,
+        "all_time_route_counts": ALL_TIME_ROUTE_COUNTS_SQL,
         "export_clean_trips": CLEAN_GRID_TRIPS_SQL,
         "export_top_routes": TOP_ROUTES_SQL,
         "report_delay": REPORT_DELAY_SQL,
