@@ -89,6 +89,8 @@ def _box_holds(lat: Column, lon: Column, grid: Grid) -> Column:
 
 
 _OFFSETS = [(de, ds) for de in (0, -1, 1) for ds in (0, -1, 1)]
+# A point within this fraction of a cell from an edge also probes the neighbour.
+_EDGE_FRACTION = 1e-6
 
 
 def _lookup_cell(
@@ -96,15 +98,30 @@ def _lookup_cell(
 ) -> DataFrame:
     """Attach the grid-map cell holding one end of each trip.
 
-    The arithmetic candidate box and its eight neighbours are probed with an
-    equi-join on the box indices; float rounding can move a point at most
-    across one edge, and the half-open boxes are disjoint, so exactly one
-    probe survives the box test and every input row stays one row.
+    The arithmetic candidate box is probed with an equi-join on the box
+    indices; a point lying within a millionth of a cell of an edge also probes
+    the neighbour across that edge, since float rounding can only move it
+    that far.  The half-open boxes are disjoint, so exactly one probe survives
+    the box test and every input row stays one row, at about one probe per
+    point.
     """
     lat, lon = F.col(lat_col), F.col(lon_col)
     east, south = _candidate_box(lat, lon, grid)
-    offsets = F.array(
-        *[F.struct(F.lit(de).alias("de"), F.lit(ds).alias("ds")) for de, ds in _OFFSETS]
+    east_pos = (lon - F.lit(grid.west)) / F.lit(grid.lon_step)
+    south_pos = (F.lit(grid.north) - lat) / F.lit(grid.lat_step)
+    east_frac = east_pos - F.floor(east_pos)
+    south_frac = south_pos - F.floor(south_pos)
+
+    def wanted(step: Column, frac: Column) -> Column:
+        return (
+            (step == 0)
+            | ((step == -1) & (frac < _EDGE_FRACTION))
+            | ((step == 1) & (frac > 1 - _EDGE_FRACTION))
+        )
+
+    offsets = F.filter(
+        F.array(*[F.struct(F.lit(de).alias("de"), F.lit(ds).alias("ds")) for de, ds in _OFFSETS]),
+        lambda o: wanted(o["de"], east_frac) & wanted(o["ds"], south_frac),
     )
     columns = trips.columns
     probes = trips.withColumn("_o", F.explode(offsets)).select(

@@ -148,7 +148,16 @@ def report_requests_job(
         .groupBy("window_start", "window_end", "cell")
         .agg(F.max("k").alias("k"))
     )
-    max_k = windows.agg(F.max("k")).first()[0] or 0
+    span = windows.agg(
+        F.max("k").alias("k"),
+        F.unix_micros(F.min("window_start")).alias("lo"),
+        F.unix_micros(F.max("window_end")).alias("hi"),
+    ).first()
+    max_k = span["k"] or 0
+    if span["lo"] is not None:
+        # Literal bounds over all windows reach the scan and skip row groups outside them.
+        lo, hi = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
+        clean = clean.where(F.col("pickup_datetime").between(lo, hi) & F.col("dropoff_datetime").between(lo, hi))
     pairs = window_trip_join(clean, windows, bucket_minutes)
     ranked = rank_mixed_routes(pairs, max_k, grid)
     picked = (

@@ -107,3 +107,26 @@ def test_live_window_ignores_latest_dropoff(spark):
     assert live.first()["count"] == 2
     assert flagship.top_routes(trips, live_flag="y", as_of="2013-01-01 12:30:00").first()["count"] == 1
     assert flagship.top_routes(trips, live_flag="Y", as_of="2014-01-01 00:00:00").count() == 0
+
+
+def test_grid_map_lookup_on_box_edges_matches_brute_force(spark, sf001):
+    cells = tables.grid_cells(spark, sf001)
+    picked = cells.where(F.col("cell_id").isin("1.1", "2.1", "150.150", "151.150", "300.1", "1.300", "300.300", "299.300"))
+    corners = [
+        (r.north, r.west) for r in picked.collect()
+    ] + [(r.south, r.east) for r in picked.collect()] + [((r.north + r.south) / 2, r.west) for r in picked.collect()]
+    rows = [trip(lat, lon, lat, lon) for lat, lon in corners]
+    trips = grid_ops.within_grid(spark.createDataFrame(rows, TRIP_SCHEMA))
+    by_map = grid_ops.cells_from_grid_map(trips, cells).select("pickup_latitude", "pickup_longitude", "startcell")
+    size = G.size
+    holds = (
+        (F.col("pickup_longitude") >= F.col("west"))
+        & ((F.col("pickup_longitude") < F.col("east")) | ((F.col("cell_east") == size) & (F.col("pickup_longitude") <= F.col("east"))))
+        & (F.col("pickup_latitude") <= F.col("north"))
+        & ((F.col("pickup_latitude") > F.col("south")) | ((F.col("cell_south") == size) & (F.col("pickup_latitude") >= F.col("south"))))
+    )
+    brute = trips.crossJoin(cells).where(holds).select(
+        "pickup_latitude", "pickup_longitude", F.col("cell_id").alias("startcell")
+    )
+    assert trips.count() == len(rows)
+    assert sorted(by_map.collect()) == sorted(brute.collect())
