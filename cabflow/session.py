@@ -14,11 +14,17 @@ from pyspark.sql import SparkSession
 
 # Settings the library's plans are tuned for.  AQE coalesces the many small
 # shuffle partitions of top-k stages and splits skewed join partitions.
+# Streaming state lives in RocksDB (off-heap, so state larger than memory is
+# fine) with changelog checkpointing, which uploads only each batch's changes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
