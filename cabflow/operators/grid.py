@@ -119,12 +119,17 @@ def _lookup_cell(
             | ((step == 1) & (frac > 1 - _EDGE_FRACTION))
         )
 
-    offsets = F.filter(
-        F.array(*[F.struct(F.lit(de).alias("de"), F.lit(ds).alias("ds")) for de, ds in _OFFSETS]),
-        lambda o: wanted(o["de"], east_frac) & wanted(o["ds"], south_frac),
+    offsets = F.array(
+        *[
+            F.when(
+                wanted(F.lit(de), east_frac) & wanted(F.lit(ds), south_frac),
+                F.struct(F.lit(de).alias("de"), F.lit(ds).alias("ds")),
+            )
+            for de, ds in _OFFSETS
+        ]
     )
     columns = trips.columns
-    probes = trips.withColumn("_o", F.explode(offsets)).select(
+    probes = trips.withColumn("_o", F.explode(offsets)).where(F.col("_o").isNotNull()).select(
         *columns,
         (east + F.col("_o.de")).alias("_probe_east"),
         (south + F.col("_o.ds")).alias("_probe_south"),
