@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_GRID, SLIDE_MINUTES, TOP_K, WINDOW_MINUTES, Grid
@@ -29,31 +29,62 @@ DISTINCT_RSD = 0.01
 _SEP = "|"
 
 
+def _route_item(key: str, grid: Grid) -> tuple[Column, Column]:
+    if check_key(key) == "coords":
+        return pickup_label(), dropoff_label()
+    return start_cell(grid), end_cell(grid)
+
+
+def _fill_routes(items: DataFrame, listed: list[str], need: int, prefix_rows: int) -> list[tuple[str, int]]:
+    """Up to ``need`` other existing routes with their counts in a prefix of the data.
+
+    The sketch omits only routes it cannot vouch for, all of them light
+    (true count at most twice its error), so any existing route with a lower
+    bound on its count is a valid estimate for an empty slot.  The prefix
+    grows until enough distinct routes are found or the data is exhausted;
+    Spark stops each limited scan as soon as it has enough rows.
+    """
+    others = items.where(~F.col("_route").isin(listed)) if listed else items
+    rows = prefix_rows
+    while True:
+        prefix = others.limit(rows)
+        found = (
+            prefix.groupBy("_route").agg(F.count(F.lit(1)).alias("n")).orderBy("_route").limit(need).collect()
+        )
+        if len(found) >= need or prefix.count() < rows:
+            return [(r["_route"], r["n"]) for r in found]
+        rows *= 4
+
+
 def approx_top_routes(
     trips: DataFrame,
     key: str = "coords",
     k: int = TOP_K,
     grid: Grid = DEFAULT_GRID,
     max_items_tracked: int = MAX_ITEMS_TRACKED,
+    prefix_rows: int = 10_000,
 ) -> DataFrame:
     """Approximate top-k routes of all given trips: (rank, startcell, endcell, est_count).
 
-    Ties among estimates are ordered by label so output is reproducible.
+    One pass builds and merges the frequent-items sketches; the at most k
+    reported routes come back to the driver.  When the sketch is saturated it
+    reports only routes it can vouch for; the remaining slots are filled with
+    other existing routes (see ``_fill_routes``), so the output always has
+    min(k, number of routes) rows.  Ties among estimates are ordered by label.
     """
-    if check_key(key) == "coords":
-        start, end = pickup_label(), dropoff_label()
-    else:
-        start, end = start_cell(grid), end_cell(grid)
-    item = F.concat(start, F.lit(_SEP), end)
-    sketch = trips.select(item.alias("_route")).agg(
-        F.expr(f"approx_top_k(_route, {int(k)}, {int(max_items_tracked)})").alias("_top")
-    )
-    items = sketch.select(F.posexplode("_top").alias("_pos", "_hit"))
-    parts = F.split(F.col("_hit.item"), "\\" + _SEP, 2)
-    ranked = items.select(
+    start, end = _route_item(key, grid)
+    items = trips.select(F.concat(start, F.lit(_SEP), end).alias("_route"))
+    sketch = items.agg(F.expr(f"approx_top_k(_route, {int(k)}, {int(max_items_tracked)})").alias("_top"))
+    hits = [(h["item"], int(h["count"])) for h in (sketch.first()["_top"] or [])]
+    if len(hits) < k:
+        hits += _fill_routes(items, [h[0] for h in hits], k - len(hits), prefix_rows)
+    spark = trips.sparkSession
+    found = spark.createDataFrame(hits, "_route string, est_count bigint")
+    parts = F.split(F.col("_route"), "\\" + _SEP, 2)
+    ranked = found.select(
         F.get(parts, 0).alias("startcell"),
         F.get(parts, 1).alias("endcell"),
-        F.col("_hit.count").cast("bigint").alias("est_count"),
+        "est_count",
     )
     order = Window.orderBy(F.col("est_count").desc(), "startcell", "endcell")
     return ranked.select(

@@ -42,3 +42,32 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         trips_n, est = approx[r.window_start]
         assert trips_n == r.trips and est <= trips_n
         assert abs(est - r.routes) <= 0.05 * r.routes
+
+
+def test_saturated_sketch_still_fills_every_slot(spark):
+    import datetime as dt
+
+    from cabflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
+
+    t0 = dt.datetime(2013, 1, 1, 12, 0)
+
+    def trip(i, lon):
+        row = dict(
+            medallion="m", hack_license="h", pickup_datetime=t0, dropoff_datetime=t0 + dt.timedelta(minutes=5),
+            trip_time_in_secs=300, trip_distance=1.0, pickup_longitude=lon, pickup_latitude=40.75,
+            dropoff_longitude=-73.95, dropoff_latitude=40.80, payment_type="CSH", fare_amount=5.0,
+            surcharge=0.0, mta_tax=0.0, tip_amount=0.0, tolls_amount=0.0, total_amount=5.0,
+        )
+        return tuple(row[c] for c in TRIP_COLUMNS)
+
+    # Made-up trips: three heavy routes and many routes seen once, beyond the sketch's capacity.
+    rows = [trip(i, -74.0 + (i % 3) / 100) for i in range(600)] + [trip(i, -73.5 - i / 1e6) for i in range(3000)]
+    trips = spark.createDataFrame(rows, TRIP_SCHEMA).repartition(4)
+    top = sketches.approx_top_routes(trips, max_items_tracked=100).collect()
+    assert len(top) == 10
+    exact = {(r.startcell, r.endcell): r["count"] for r in route_counts(trips).collect()}
+    heavy = {route for route, n in exact.items() if n == 200}
+    assert {(r.startcell, r.endcell) for r in top[:3]} == heavy
+    # The filled slots name existing light routes, each counted by a lower bound.
+    for r in top[3:]:
+        assert 1 <= r.est_count <= exact[(r.startcell, r.endcell)]
