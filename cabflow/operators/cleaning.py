@@ -12,7 +12,7 @@ merges them into one filter and pushes the literal comparisons to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_GRID, Grid
@@ -61,6 +61,31 @@ def clean_predicate() -> Column:
     )
 
 
+# The nine cleaning tests as Spark SQL, for callers working with views.
+CLEAN_CONDITION_SQL = """
+    pickup_datetime <> dropoff_datetime
+    AND trip_distance > 0 AND total_amount > 0
+    AND pickup_longitude <> dropoff_longitude
+    AND pickup_latitude <> dropoff_latitude
+    AND pickup_longitude <> 0 AND pickup_latitude <> 0
+    AND dropoff_longitude <> 0 AND dropoff_latitude <> 0
+"""
+
+
+def register_trips(trips: DataFrame, name: str = "trips") -> str:
+    """Expose trips to SQL as a temporary view; returns the view name."""
+    trips.createOrReplaceTempView(name)
+    return name
+
+
+def clean_trips_sql(spark: SparkSession, view: str = "trips") -> DataFrame:
+    """The cleaning tests written in SQL over a registered trips view.
+
+    Plans to the same filter as :func:`clean_trips`.
+    """
+    return spark.sql(f"SELECT * FROM {view} WHERE {CLEAN_CONDITION_SQL}")
+
+
 def nonzero_duration(trips: DataFrame) -> DataFrame:
     return trips.where(nonzero_duration_rule())
 

@@ -34,6 +34,17 @@ def grid_cells(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(GRID_MAP_SCHEMA).parquet(table_path(base, "grid_cells"))
 
 
+def read_grid_map(spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True) -> DataFrame:
+    """A grid map (cell_id, cell_east, cell_south, west, east, north, south) from Parquet or CSV.
+
+    The map is read with its own fixed schema; CSV maps may carry a header.
+    """
+    reader = spark.read.schema(GRID_MAP_SCHEMA)
+    if fmt == "csv":
+        return reader.option("header", str(header).lower()).csv(path)
+    return reader.format(fmt).load(path)
+
+
 def report_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "report_requests")
 

@@ -90,3 +90,21 @@ def test_cleaning_is_idempotent(spark, sf0001):
     assert once.count() == twice.count()
     assert once.exceptAll(twice).count() == 0
     assert once.where(F.col("trip_distance").isNull()).count() == 0
+
+
+def test_sql_view_cleaning_matches_dataframe_cleaning(spark, edge):
+    view = cleaning.register_trips(edge, "edge_trips")
+    by_sql = cleaning.clean_trips_sql(spark, view)
+    assert by_sql.columns == TRIP_COLUMNS
+    assert names(by_sql) == names(cleaning.clean_trips(edge))
+
+
+def test_grid_map_reads_from_csv(spark, sf0001, scratch):
+    from cabflow.sources import tables
+
+    cells = tables.grid_cells(spark, sf0001)
+    path = f"{scratch}/grid_csv"
+    cells.write.option("header", "true").csv(path)
+    back = tables.read_grid_map(spark, path, fmt="csv")
+    assert back.count() == 90000
+    assert back.exceptAll(cells).count() == 0
