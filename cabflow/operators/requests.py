@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from cabflow.config import DEFAULT_GRID, TOP_K, WINDOW_MINUTES, Grid
 from cabflow.functions.clock import elapsed_seconds, minutes as minutes_interval
 from cabflow.functions.parsing import fraction_timestamp
-from cabflow.operators.cleaning import clean_grid_trips
+from cabflow.operators.cleaning import clean_predicate
+from cabflow.operators.grid import grid_predicate
 from cabflow.functions.labels import dropoff_label, pickup_label
 from cabflow.operators.grid import end_cell, start_cell
 from cabflow.schema import COORD_KEY
-from cabflow.operators.windows import latest_dropoff_micros
+from cabflow.operators.windows import latest_kept_dropoff_micros
 
 # Width of the time buckets used to range-join trips to request windows.
 BUCKET_MINUTES = 30
@@ -141,8 +142,9 @@ def report_requests_job(
     bucket_minutes: int = BUCKET_MINUTES,
 ) -> DataFrame:
     """One row per request: its window, its first k routes in rank order, its delay."""
-    clean = clean_grid_trips(trips, grid)
-    asked = request_windows(requests, latest_dropoff_micros(clean))
+    keep = clean_predicate() & grid_predicate(grid)
+    clean = trips.where(keep)
+    asked = request_windows(requests, latest_kept_dropoff_micros(trips, keep))
     windows = (
         asked.where(F.col("window_end").isNotNull())
         .groupBy("window_start", "window_end", "cell")

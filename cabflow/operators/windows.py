@@ -57,6 +57,57 @@ def latest_dropoff_micros(trips: DataFrame) -> int | None:
     return trips.agg(F.unix_micros(F.max("dropoff_datetime"))).first()[0]
 
 
+# First tail searched for the latest kept drop-off, and its growth per retry.
+TAIL_SEARCH_MINUTES = 120
+TAIL_GROWTH = 16
+
+
+def latest_kept_dropoff_micros(
+    trips: DataFrame,
+    keep: Column,
+    first_tail_minutes: int = TAIL_SEARCH_MINUTES,
+    growth: int = TAIL_GROWTH,
+) -> int | None:
+    """Greatest drop-off among rows satisfying ``keep``, reading as little as possible.
+
+    One pass reads only the drop-off column for its overall range.  Then the
+    kept rows are searched in a tail ``[latest - span, latest]`` whose bound
+    is a literal, so Parquet skips every row group ending before it.  A kept
+    row found there is the answer (any later kept row would lie in the tail
+    too); otherwise the span grows ``growth``-fold, and once it covers the
+    whole range a last unbounded pass decides.  On drop-off-ordered history
+    this reads one column fully and a few row groups of the others.
+    """
+    dropoff = F.col("dropoff_datetime")
+    span = trips.agg(
+        F.unix_micros(F.min(dropoff)).alias("lo"), F.unix_micros(F.max(dropoff)).alias("hi")
+    ).first()
+    if span["hi"] is None:
+        return None
+    tail = first_tail_minutes * 60 * 1_000_000
+    while span["hi"] - tail > span["lo"]:
+        bound = _micros_literal(span["hi"] - tail)
+        found = trips.where(keep & (dropoff >= bound)).agg(F.unix_micros(F.max(dropoff))).first()[0]
+        if found is not None:
+            return found
+        tail *= growth
+    return trips.where(keep).agg(F.unix_micros(F.max(dropoff))).first()[0]
+
+
+def replay_bounds_of(trips: DataFrame, keep: Column, minutes: int = WINDOW_MINUTES) -> WindowBounds:
+    """Replay bounds for the rows of ``trips`` satisfying ``keep`` (see latest_kept_dropoff_micros)."""
+    return _bounds_ending(latest_kept_dropoff_micros(trips, keep), minutes)
+
+
+def _bounds_ending(end_micros: int | None, minutes: int) -> WindowBounds:
+    if end_micros is None:
+        none = F.lit(None).cast("timestamp")
+        return WindowBounds(none, none, empty=True)
+    end = _micros_literal(end_micros)
+    start = _micros_literal(end_micros - minutes * 60 * 1_000_000)
+    return WindowBounds(start, end)
+
+
 def replay_window(trips: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """One row: the window ending at the latest drop-off of ``trips`` (lazy).
 
@@ -68,14 +119,8 @@ def replay_window(trips: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
 
 
 def replay_bounds(trips: DataFrame, minutes: int = WINDOW_MINUTES) -> WindowBounds:
-    """Resolve the replay window once and return it as literal bounds."""
-    end_micros = latest_dropoff_micros(trips)
-    if end_micros is None:
-        none = F.lit(None).cast("timestamp")
-        return WindowBounds(none, none, empty=True)
-    end = _micros_literal(end_micros)
-    start = _micros_literal(end_micros - minutes * 60 * 1_000_000)
-    return WindowBounds(start, end)
+    """Resolve the replay window of already-filtered trips once, as literal bounds."""
+    return _bounds_ending(latest_dropoff_micros(trips), minutes)
 
 
 def live_bounds(minutes: int = WINDOW_MINUTES, as_of: str | dt.datetime | None = None) -> WindowBounds:
@@ -90,14 +135,22 @@ def live_bounds(minutes: int = WINDOW_MINUTES, as_of: str | dt.datetime | None =
 
 def report_bounds(
     trips: DataFrame,
+    keep: Column,
     live_flag: str | None = "N",
     minutes: int = WINDOW_MINUTES,
     as_of: str | dt.datetime | None = None,
+    tail_search: bool = True,
 ) -> WindowBounds:
-    """Live bounds when the flag is exactly ``"Y"``, replay bounds otherwise."""
+    """Live bounds when the flag is exactly ``"Y"``, else replay bounds of the rows passing ``keep``.
+
+    ``tail_search`` suits columnar sources with row-group statistics; for
+    row-oriented input (CSV) one plain aggregate over the kept rows is cheaper.
+    """
     if live_flag == "Y":
         return live_bounds(minutes, as_of)
-    return replay_bounds(trips, minutes)
+    if tail_search:
+        return replay_bounds_of(trips, keep, minutes)
+    return replay_bounds(trips.where(keep), minutes)
 
 
 def in_window_predicate(start: Column, end: Column) -> Column:

@@ -53,9 +53,11 @@ def windowed_trips(
     live_flag: str | None = "N",
     minutes: int = WINDOW_MINUTES,
     as_of: Instant = None,
+    tail_search: bool = True,
 ) -> Windowed:
-    clean = clean_grid_trips(trips, grid)
-    bounds = report_bounds(clean, live_flag, minutes, as_of)
+    keep = clean_predicate() & grid_predicate(grid)
+    clean = trips.where(keep)
+    bounds = report_bounds(trips, keep, live_flag, minutes, as_of, tail_search)
     return Windowed(clean, bounds, trips_in_window(clean, bounds))
 
 

@@ -64,7 +64,7 @@ def run_report_job(
     """
     write_run_audit(spark, audit_path, started_at)
     trips = read_trip_feed(spark, input_path)
-    w = windowed_trips(trips, grid, live_flag, minutes, as_of)
+    w = windowed_trips(trips, grid, live_flag, minutes, as_of, tail_search=False)
     ranking = rank_routes(counts_for_key(w.trips, key, grid), TOP_K, key)
     audit = read_run_audit(spark, audit_path).agg(F.max("JobStartTime").alias("t0")).first()["t0"]
     started = fraction_timestamp(F.lit(audit))
