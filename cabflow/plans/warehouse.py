@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, validation
 from cabflow.operators.report import report_line
 from cabflow.operators.routes import route_counts as count_routes
-from cabflow.operators.windows import replay_window as window_of
 from cabflow.plans import flagship
 from cabflow.plans.jobs import append_report_history as append_history
 from cabflow.session import work_path
@@ -63,7 +62,8 @@ def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_window(spark: SparkSession, base: str) -> DataFrame:
-    return window_of(cleaning.clean_grid_trips(_trips(spark, base)))
+    """The replay window's bounds, found by the tail search of the flagship."""
+    return flagship.windowed_trips(_trips(spark, base)).bounds.frame(spark)
 
 
 def replay_window_trips(spark: SparkSession, base: str) -> DataFrame:
