@@ -105,7 +105,7 @@ SELECT startcell, endcell, count(*) AS count
 FROM (SELECT {_STARTCELL} AS startcell, {_ENDCELL} AS endcell FROM win) GROUP BY startcell, endcell"""
 
 
-def _ranked(source: str, key: str, k: int = TOP_K, group: str = "") -> str:
+def ranked_sql(source: str, key: str, k: int = TOP_K, group: str = "") -> str:
     """Rank counted routes of ``source`` (coords or cell), keeping k per group."""
     partition = f"PARTITION BY {group} " if group else ""
     gcols = f"{group}, " if group else ""
@@ -129,9 +129,9 @@ def _ranked(source: str, key: str, k: int = TOP_K, group: str = "") -> str:
     )
 
 
-TOP_ROUTES_SQL = _BASE + f"\nSELECT rank, startcell, endcell, count FROM ({_ranked('win', 'coords')}) ORDER BY rank"
+TOP_ROUTES_SQL = _BASE + f"\nSELECT rank, startcell, endcell, count FROM ({ranked_sql('win', 'coords')}) ORDER BY rank"
 
-TOP_CELL_ROUTES_SQL = _BASE + f"\nSELECT rank, startcell, endcell, count FROM ({_ranked('win', 'cell')}) ORDER BY rank"
+TOP_CELL_ROUTES_SQL = _BASE + f"\nSELECT rank, startcell, endcell, count FROM ({ranked_sql('win', 'cell')}) ORDER BY rank"
 
 LIVE_TOP_ROUTES_SQL = f"""
 WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID}),
@@ -140,22 +140,22 @@ live AS (
   WHERE pickup_datetime BETWEEN TIMESTAMPTZ '{LIVE_AS_OF}+00' - INTERVAL {WINDOW_MINUTES} MINUTE AND TIMESTAMPTZ '{LIVE_AS_OF}+00'
     AND dropoff_datetime BETWEEN TIMESTAMPTZ '{LIVE_AS_OF}+00' - INTERVAL {WINDOW_MINUTES} MINUTE AND TIMESTAMPTZ '{LIVE_AS_OF}+00'
 )
-SELECT rank, startcell, endcell, count FROM ({_ranked('live', 'coords')}) ORDER BY rank"""
+SELECT rank, startcell, endcell, count FROM ({ranked_sql('live', 'coords')}) ORDER BY rank"""
 
 TOP_ROUTES_ALL_TIME_SQL = f"""
 WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID})
-SELECT rank, startcell, endcell, count FROM ({_ranked('grid', 'coords')}) ORDER BY rank"""
+SELECT rank, startcell, endcell, count FROM ({ranked_sql('grid', 'coords')}) ORDER BY rank"""
 
 TOP_CELL_ROUTES_ALL_TIME_SQL = f"""
 WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID})
-SELECT rank, startcell, endcell, count FROM ({_ranked('grid', 'cell')}) ORDER BY rank"""
+SELECT rank, startcell, endcell, count FROM ({ranked_sql('grid', 'cell')}) ORDER BY rank"""
 
 ALL_TIME_ROUTE_COUNTS_SQL = f"""
 SELECT {_COORDS}, {_STARTLABEL} AS startcell, {_ENDLABEL} AS endcell, count(*) AS count
 FROM taxi_trips WHERE {_CLEAN} AND {_GRID} GROUP BY {_COORDS}"""
 
 RANKING_SLOTS_SQL = _BASE + f"""
-SELECT count(*) AS found, {REPORT_SLOTS} - count(*) AS missing FROM ({_ranked('win', 'coords')})"""
+SELECT count(*) AS found, {REPORT_SLOTS} - count(*) AS missing FROM ({ranked_sql('win', 'coords')})"""
 
 _DELAY = (
     f"CAST(floor(epoch(TIMESTAMP '{REPORT_AT}')) - floor(epoch(TIMESTAMP '{JOB_STARTED_AT}')) AS BIGINT)"
@@ -170,7 +170,7 @@ _SPREAD = ",\n  ".join(
 def report_sql(key: str, base: str = _BASE) -> str:
     """The one-row 23-column report over the window of ``base``."""
     return base + f""",
-ranked AS ({_ranked('win', key, REPORT_SLOTS)})
+ranked AS ({ranked_sql('win', key, REPORT_SLOTS)})
 SELECT timezone('UTC', b.ws) AS pickup_datetime, timezone('UTC', b.we) AS dropoff_datetime,
   {_SPREAD},
   {_DELAY} AS delay_in_sec
@@ -266,7 +266,7 @@ WITH grid AS (SELECT {_COLS} FROM taxi_trips WHERE {_CLEAN} AND {_GRID}),
 emitted AS (SELECT * FROM framed {closed})
 SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
        rank, startcell, endcell, count
-FROM ({_ranked('emitted', key, TOP_K, 'window_start, window_end')})"""
+FROM ({ranked_sql('emitted', key, TOP_K, 'window_start, window_end')})"""
 
 
 TOP_ROUTES_EVERY_WINDOW_SQL = _every_window("coords")

@@ -29,7 +29,8 @@ from cabflow.operators.windows import live_bounds, trips_in_window
 from cabflow.schema import COORD_KEY, REPORT_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from cabflow.sources.reports import read_report, write_report
 from cabflow.streaming.sinks import read_batch_sink, start_batch_sink
-from cabflow.streaming.sliding import rank_emitted_windows, sliding_route_counts
+from cabflow.session import session_conf
+from cabflow.streaming.sliding import SINGLE_OPERATOR_WATERMARK, rank_emitted_windows, sliding_route_counts
 
 _WINDOW_FIELDS = [
     T.StructField("window_start", T.TimestampType(), True),
@@ -74,7 +75,8 @@ def run_sliding_route_counts(
     """Append each closed window's exact-route counts; returns the sink's rows."""
     counts = sliding_route_counts(trips, "coords", grid, minutes, slide, lateness_seconds)
     out = counts.select("window_start", "window_end", *COORD_KEY, "count")
-    start_batch_sink(out, sink, checkpoint).awaitTermination()
+    with session_conf(spark, SINGLE_OPERATOR_WATERMARK):
+        start_batch_sink(out, sink, checkpoint).awaitTermination()
     return _read_or_empty(spark, sink, SLIDING_COUNTS_SCHEMA)
 
 
@@ -92,8 +94,9 @@ def run_sliding_top_routes(
 ) -> DataFrame:
     """Append each closed window's top-k routes once; returns the sink's rows."""
     counts = sliding_route_counts(trips, key, grid, minutes, slide, lateness_seconds)
-    query = start_batch_sink(counts, sink, checkpoint, transform=lambda b: rank_emitted_windows(b, key, k))
-    query.awaitTermination()
+    with session_conf(spark, SINGLE_OPERATOR_WATERMARK):
+        query = start_batch_sink(counts, sink, checkpoint, transform=lambda b: rank_emitted_windows(b, key, k))
+        query.awaitTermination()
     return _read_or_empty(spark, sink, SLIDING_RANKING_SCHEMA)
 
 

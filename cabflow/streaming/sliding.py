@@ -10,6 +10,13 @@ window ``[s, s + length]`` is emitted exactly when the watermark reaches
 already at or behind the watermark of the batch before its file.  Exact for
 times with whole milliseconds, which is the watermark's own resolution.
 
+Each query has a single stateful operator, and runs with Spark's
+single-operator watermark rule (``statefulOperator.allowMultiple`` off), so
+late rows are judged against the same watermark that closes windows.  Spark's
+default for chained operators judges late rows one trigger behind; with a
+backlog processed file after file, a window closed by one file would then
+still take trips from the next.
+
 Counts per (window, route) are kept in the state store and emitted once, in
 append mode, when their window closes.  Ranking happens per micro-batch on
 the emitted rows (all routes of a window are emitted together), with the
@@ -28,6 +35,10 @@ from cabflow.operators.windows import sliding_windows
 from cabflow.schema import COORD_KEY
 
 
+# Late rows are judged by the watermark that also closes windows.
+SINGLE_OPERATOR_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 def watermark_delay(lateness_seconds: int = LATENESS_SECONDS) -> str:
     return f"{lateness_seconds * 1000 - 1} milliseconds"
 
