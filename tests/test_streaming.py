@@ -66,3 +66,38 @@ def test_clean_line_stream_equals_batch(spark, sf0001, scratch):
     )
     assert again.count() == batch.count()
     assert TRIP_SCHEMA.fieldNames()[0] in out.columns
+
+
+def test_trip_behind_an_earlier_files_watermark_counts_only_in_open_windows(spark, scratch):
+    from cabflow.streaming.sources import trip_csv_stream
+
+    # Made-up feed files, arriving in this order.
+    files = {
+        "a.csv": [
+            "m,h,2013-01-01 12:05:00,2013-01-01 12:25:00,1200,2.0,-73.9855,40.758,-73.7781,40.6413,CSH,9,0,0,0,0,9",
+            "m,h,2013-01-01 12:35:00,2013-01-01 12:40:00,300,1.0,-73.99,40.75,-73.95,40.8,CSH,9,0,0,0,0,9",
+        ],
+        "b.csv": ["m,h,2013-01-01 12:10:00,2013-01-01 12:20:00,600,1.0,-73.97,40.76,-73.96,40.77,CSH,9,0,0,0,0,9"],
+        "c.csv": ["m,h,2013-01-01 13:25:00,2013-01-01 13:30:00,300,1.0,-73.98,40.74,-73.94,40.79,CSH,9,0,0,0,0,9"],
+    }
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for n, (name, lines) in enumerate(files.items()):
+        path = os.path.join(landing, name)
+        with open(path, "w") as out:
+            out.write("\n".join(lines) + "\n")
+        os.utime(path, (1_000_000 + n, 1_000_000 + n))
+    rows = run_sliding_top_routes(
+        spark, trip_csv_stream(spark, landing), os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    ).collect()
+    by_window = {}
+    for r in rows:
+        by_window.setdefault(r.window_start.strftime("%H:%M"), set()).add(r.startcell)
+    late = "40.76 -73.97"
+    # After file a the watermark is 12:39: windows ending by then never take the late trip.
+    assert by_window["11:55"] == {"40.758 -73.9855"}
+    assert by_window["12:05"] == {"40.758 -73.9855"}
+    assert by_window["12:10"] == {"40.75 -73.99", late}
+    assert "11:50" not in by_window
+    # Only windows ending by the final watermark (13:29) are emitted.
+    assert max(by_window) == "12:35"
