@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_GRID as G
 from cabflow.operators import grid as grid_ops
-from cabflow.operators.report import ranking_slots, report_line, routes_report
+from cabflow.operators.report import ranking_slots, report_line
 from cabflow.operators.routes import rank_routes, route_counts
 from cabflow.plans import flagship
 from cabflow.schema import REPORT_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
