@@ -77,3 +77,29 @@ def test_csv_feed_and_line_table_parse_alike(spark, sf001, scratch):
     from_table = parse_trip_lines(lines).drop("line_id", "source_file")
     assert from_csv.count() == from_table.count()
     assert from_csv.exceptAll(from_table).count() == 0
+
+
+labels = st.text(alphabet="0123456789.- abcXYZ,", min_size=1, max_size=12).filter(lambda s: s != "NULL")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    routes=st.lists(st.tuples(labels, labels), max_size=12),
+    delay=st.integers(-10**6, 10**6),
+    empty=st.booleans(),
+)
+def test_report_line_round_trip(spark, routes, delay, empty):
+    from cabflow.operators.report import report_line, routes_report
+    from cabflow.sources.reports import parse_report_lines
+
+    ranking = spark.createDataFrame(
+        [(i + 1, s, e, 1) for i, (s, e) in enumerate(routes[:10])],
+        "rank int, startcell string, endcell string, count bigint",
+    )
+    start = F.lit(None).cast("timestamp") if empty else F.lit(dt.datetime(2013, 1, 1, 12, 0)).cast("timestamp")
+    end = F.lit(None).cast("timestamp") if empty else F.lit(dt.datetime(2013, 1, 1, 12, 30)).cast("timestamp")
+    report = routes_report(ranking, start, end, F.lit(delay))
+    line = report_line(report).withColumn("line_id", F.lit(1).cast("long"))
+    rows, quarantine = parse_report_lines(line)
+    assert quarantine.count() == 0
+    assert rows.drop("line_id").collect() == report.collect()
