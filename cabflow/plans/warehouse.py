@@ -39,10 +39,12 @@ def _trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Trips passing the nine cleaning tests."""
     return cleaning.clean_trips(_trips(spark, base))
 
 
 def clean_grid_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Clean trips with both ends inside the grid."""
     return cleaning.clean_grid_trips(_trips(spark, base))
 
 
@@ -54,10 +56,12 @@ def rejected_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_failure_counts(spark: SparkSession, base: str) -> DataFrame:
+    """For each cleaning and grid rule on its own, the rows failing it."""
     return cleaning.rule_failure_counts(_trips(spark, base))
 
 
 def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Rows surviving each stage of the report, with the replay bounds, as one row."""
     return flagship.cleaning_funnel(_trips(spark, base))
 
 
@@ -67,87 +71,108 @@ def replay_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_window_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Clean in-grid trips with both times inside the replay window."""
     return flagship.windowed_trips(_trips(spark, base)).trips
 
 
 def assign_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Clean in-grid trips with arithmetic start and end cell labels."""
     return grid_ops.assign_cells(cleaning.clean_grid_trips(_trips(spark, base)))
 
 
 def cells_from_grid_map(spark: SparkSession, base: str) -> DataFrame:
+    """Clean in-grid trips labelled with the grid-map cells holding their ends."""
     clean = cleaning.clean_grid_trips(_trips(spark, base))
     return grid_ops.cells_from_grid_map(clean, tables.grid_cells(spark, base))
 
 
 def route_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per exact directed route in the replay window, labelled."""
     return flagship.window_route_counts(_trips(spark, base), key="coords")
 
 
 def cell_route_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per directed cell pair in the replay window."""
     return flagship.window_route_counts(_trips(spark, base), key="cell")
 
 
 def top_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent exact routes of the replay window."""
     return flagship.top_routes(_trips(spark, base))
 
 
 def top_cell_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent grid-cell routes of the replay window."""
     return flagship.top_routes(_trips(spark, base), key="cell")
 
 
 def live_top_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent exact routes of the 30 minutes before a clock instant."""
     return flagship.top_routes(_trips(spark, base), live_flag="Y", as_of=LIVE_AS_OF)
 
 
 def routes_report(spark: SparkSession, base: str) -> DataFrame:
+    """The one-row 23-column report of the exact-route ranking."""
     return flagship.routes_report_of(_trips(spark, base), JOB_STARTED_AT, REPORT_AT)
 
 
 def cell_routes_report(spark: SparkSession, base: str) -> DataFrame:
+    """The one-row 23-column report of the grid-cell ranking."""
     return flagship.routes_report_of(_trips(spark, base), JOB_STARTED_AT, REPORT_AT, key="cell")
 
 
 def ranking_slots(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the ten report slots the ranking fills and how many stay empty."""
     return flagship.slots_of(_trips(spark, base))
 
 
 def top_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent exact routes over all clean in-grid trips."""
     return flagship.top_routes_all_time(_trips(spark, base))
 
 
 def top_cell_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent grid-cell routes over all clean in-grid trips."""
     return flagship.top_routes_all_time(_trips(spark, base), key="cell")
 
 
 def top_routes_every_window(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill: the top exact routes of every 30-minute window sliding every 5 minutes."""
     return flagship.top_routes_every_window(_trips(spark, base))
 
 
 def top_cell_routes_every_window(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill: the top grid-cell routes of every sliding window."""
     return flagship.top_routes_every_window(_trips(spark, base), key="cell")
 
 
 def approx_top_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate top exact routes over all clean in-grid trips, from sketches."""
     return sketches.approx_top_routes_all_time(_trips(spark, base))
 
 
 def approx_top_cell_routes_all_time(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate top grid-cell routes over all clean in-grid trips, from sketches."""
     return sketches.approx_top_routes_all_time(_trips(spark, base), key="cell")
 
 
 def approx_distinct_routes_per_window(spark: SparkSession, base: str) -> DataFrame:
+    """Per sliding window: trips and the estimated number of distinct exact routes."""
     return sketches.approx_distinct_routes_per_window(_trips(spark, base))
 
 
 def report_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per report request: its parsed audit start and the elapsed whole seconds."""
     return requests.report_delay(tables.report_requests(spark, base))
 
 
 def report_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    """One report per request, each with its own mode, window, depth and route key."""
     return requests.report_requests_job(tables.report_requests(spark, base), _trips(spark, base))
 
 
 def append_report_history(spark: SparkSession, base: str) -> DataFrame:
+    """Append one tagged report per ten-slot request to a history folder; read it back."""
     path = work_path(spark, "report_history")
     return append_history(spark, tables.report_requests(spark, base), _trips(spark, base), path)
 
@@ -166,12 +191,14 @@ def report_text_line(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_clean_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Write clean in-grid trips as headerless CSV and read them back."""
     path = work_path(spark, "clean_trips_csv")
     trip_io.export_trips(cleaning.clean_grid_trips(_trips(spark, base)), path)
     return trip_io.read_exported_trips(spark, path)
 
 
 def export_top_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Write the replay ranking as exactly one CSV file and read it back."""
     path = work_path(spark, "top_routes_csv")
     report_io.export_ranking(flagship.top_routes(_trips(spark, base)), path)
     return report_io.read_ranking(spark, path)
@@ -201,6 +228,7 @@ def read_report_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines arriving more than a minute behind drop-offs of earlier files."""
     parsed = trip_io.parse_trip_lines(tables.trip_lines(spark, base))
     return lateness.late_trips(parsed)
 
@@ -224,12 +252,14 @@ def sliding_route_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_top_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The trip table read as a stream; each closed window's top exact routes."""
     sink, checkpoint = _stream_paths(spark, "sliding_top_routes")
     trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
     return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="coords")
 
 
 def sliding_top_cell_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The trip table read as a stream; each closed window's top grid-cell routes."""
     sink, checkpoint = _stream_paths(spark, "sliding_top_cell_routes")
     trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
     return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="cell")
