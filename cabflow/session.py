@@ -2,8 +2,10 @@
 
 Jobs that must cut lineage or stage output (stream sinks, quarantine tables,
 checkpoints) write under the folder named by ``spark.checkpoint.dir``.  On a
-cluster that setting points at shared storage every executor can reach; the
-library never invents a machine-local folder itself.
+cluster that setting points at shared storage every executor can reach.
+When it is unset, work goes below the session's warehouse folder
+(``spark.sql.warehouse.dir``), which is shared storage as well; the library
+never invents a machine-local folder itself.
 """
 
 from __future__ import annotations
@@ -37,14 +39,12 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails when it is unset."""
+    """The shared work folder: ``spark.checkpoint.dir``, else below the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_cabflow_work"
     return root.rstrip("/")
 
 
