@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import in_training_part, table
 from cabflow.llm.fingerprints import fingerprint_with_edits, likeness
 from cabflow.llm.languages import fit_languages, label_languages
+from cabflow.llm.licences import find_licences
+from cabflow.llm.mixing import mix_sources
+from cabflow.llm.passages import repeated_passages
 from cabflow.llm.pieces import encode_documents
 from cabflow.llm.quality import judge_quality
+from cabflow.llm.similar import similar_documents
 from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 from cabflow.llm.warc import read_archives, write_archives
 from cabflow.session import work_path
@@ -75,3 +79,24 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "archives")
     write_archives(table(spark, folder, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    mixed = mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return find_licences(table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, and its links."""
+    return similar_documents(table(spark, folder, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents repeat from earlier documents."""
+    return repeated_passages(table(spark, folder, "documents"))
