@@ -19,6 +19,9 @@ from cabflow.llm.common import saved, words
 
 WINDOW = 5  # words
 SYMBOLS = "[#*$%&|<>]"
+# Votes that twenty good and twenty bad documents are believed to draw from a rule. They
+# steady the estimate on small corpora and hardly count on large ones.
+BELIEF = {-1: (0.1, 6.0), 0: (2.0, 4.0), 1: (17.9, 10.0)}
 
 
 def repeated_words(hashes: str, windows: str) -> Column:
@@ -118,11 +121,11 @@ def estimate_rules(patterns: list[tuple[tuple[int, ...], int]], names: list[str]
         kept = sum(g * n for g, (_, n) in zip(good, patterns, strict=True))
         model = RuleModel(math.log((kept + 1) / (total - kept + 1)), {})
         for k, name in enumerate(names):
-            share = {v: [1.0, 1.0] for v in (-1, 0, 1)}
+            share = {v: list(of) for v, of in BELIEF.items()}
             for g, (votes, n) in zip(good, patterns, strict=True):
                 share[votes[k]][0] += g * n
                 share[votes[k]][1] += (1 - g) * n
-            odds = {v: math.log(a / (kept + 3)) - math.log(b / (total - kept + 3)) for v, (a, b) in share.items()}
+            odds = {v: math.log(a / (kept + 20)) - math.log(b / (total - kept + 20)) for v, (a, b) in share.items()}
             model.odds[name] = {-1: min(odds[-1], 0.0), 0: odds[0] if abs(odds[0]) < 1 else math.copysign(1.0, odds[0]), 1: max(odds[1], 0.0)}
         odds = [model.prior + sum(model.odds[name][v] for name, v in zip(names, votes, strict=True)) for votes, _ in patterns]
         good = [1 / (1 + math.exp(-max(-50.0, min(50.0, x)))) for x in odds]
