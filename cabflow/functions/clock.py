@@ -12,11 +12,9 @@ AUDIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def parse_instant(value: str | dt.datetime) -> dt.datetime:
-    """An instant given as text (UTC) or as a datetime, as a UTC datetime."""
-    if isinstance(value, dt.datetime):
-        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-    text = value.strip().replace("T", " ").rstrip("Z")
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    """An instant given as text or as a datetime, as a UTC datetime; without an offset it is UTC already."""
+    given = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value.strip())
+    return given.astimezone(dt.timezone.utc) if given.tzinfo else given.replace(tzinfo=dt.timezone.utc)
 
 
 def instant(value: str | dt.datetime | None) -> Column:

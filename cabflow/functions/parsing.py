@@ -16,13 +16,13 @@ from pyspark.sql import types as T
 from cabflow.schema import TRIP_COLUMNS, trip_type
 
 # yyyy-MM-dd HH:mm:ss, or yyyy-MM-ddTHH:mm:ss with an optional trailing Z.
-FEED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
+FEED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)\z"
 # yyyy-MM-dd HH:mm:ss with an optional fraction of one to six digits.
-FRACTION_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+FRACTION_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Optional minus sign and digits.
-INTEGER_PATTERN = r"^-?\d+$"
+INTEGER_PATTERN = r"^-?\d+\z"
 # Decimal text: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def feed_timestamp(text: Column) -> Column:

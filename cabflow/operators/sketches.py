@@ -2,7 +2,7 @@
 
 * Heavy routes: Spark's ``approx_top_k`` aggregate keeps a frequent-items
   sketch per task (bounded by ``max_items_tracked`` counters) and merges the
-  sketches once; its count error is a small fraction of the number of trips,
+  sketches in two levels; its count error is a small fraction of the number of trips,
   about 3.5 / (sketch map size).  With the default 10,000 tracked items that
   is well under 0.1% of N, and a route ahead of the true tenth by more than
   twice the error always ranks in the top ten.  No exact per-route table is
@@ -26,6 +26,8 @@ from cabflow.schema import COORD_KEY
 
 MAX_ITEMS_TRACKED = 10_000
 DISTINCT_RSD = 0.01
+FILL_BUCKETS = 256
+SKETCH_GROUPS = 64
 _SEP = "|"
 
 
@@ -35,25 +37,25 @@ def _route_item(key: str, grid: Grid) -> tuple[Column, Column]:
     return start_cell(grid), end_cell(grid)
 
 
-def _fill_routes(items: DataFrame, listed: list[str], need: int, prefix_rows: int) -> list[tuple[str, int]]:
-    """Up to ``need`` other existing routes with their counts in a prefix of the data.
+def _fill_routes(items: DataFrame, listed: list[str], need: int) -> list[tuple[str, int]]:
+    """Up to ``need`` other existing routes with their exact counts.
 
-    The sketch omits only routes it cannot vouch for, all of them light
-    (true count at most twice its error), so any existing route with a lower
-    bound on its count is a valid estimate for an empty slot.  The prefix
-    grows until enough distinct routes are found or the data is exhausted;
-    Spark stops each limited scan as soon as it has enough rows.
+    The sketch omits only routes it cannot vouch for, all of them light, so any of
+    them may fill an empty slot.  Each pass over all trips takes the smallest route
+    of every hash bucket; a last one counts those found.  A bucket can hide
+    routes behind another, so passes go on until there are enough or no more.
     """
-    others = items.where(~F.col("_route").isin(listed)) if listed else items
-    rows = prefix_rows
-    while True:
-        prefix = others.limit(rows)
-        found = (
-            prefix.groupBy("_route").agg(F.count(F.lit(1)).alias("n")).orderBy("_route").limit(need).collect()
-        )
-        if len(found) >= need or prefix.count() < rows:
-            return [(r["_route"], r["n"]) for r in found]
-        rows *= 4
+    found: list[str] = []
+    while len(found) < need:
+        known = [*listed, *found]
+        others = items.where(~F.col("_route").isin(known)) if known else items
+        bucket = F.pmod(F.xxhash64("_route"), F.lit(FILL_BUCKETS))
+        more = [r["_route"] for r in others.groupBy(bucket).agg(F.min("_route").alias("_route")).collect()]
+        if not more:
+            break
+        found += more
+    counts = items.where(F.col("_route").isin(found)).groupBy("_route").count()
+    return [(r["_route"], r["count"]) for r in counts.orderBy(F.desc("count"), "_route").limit(need).collect()]
 
 
 def approx_top_routes(
@@ -62,11 +64,10 @@ def approx_top_routes(
     k: int = TOP_K,
     grid: Grid = DEFAULT_GRID,
     max_items_tracked: int = MAX_ITEMS_TRACKED,
-    prefix_rows: int = 10_000,
 ) -> DataFrame:
     """Approximate top-k routes of all given trips: (rank, startcell, endcell, est_count).
 
-    One pass builds and merges the frequent-items sketches; the at most k
+    One pass builds the frequent-items sketches and merges them in groups, then the groups; the at most k
     reported routes come back to the driver.  When the sketch is saturated it
     reports only routes it can vouch for; the remaining slots are filled with
     other existing routes (see ``_fill_routes``), so the output always has
@@ -74,10 +75,13 @@ def approx_top_routes(
     """
     start, end = _route_item(key, grid)
     items = trips.select(F.concat(start, F.lit(_SEP), end).alias("_route"))
-    sketch = items.agg(F.expr(f"approx_top_k(_route, {int(k)}, {int(max_items_tracked)})").alias("_top"))
+    size = int(max_items_tracked)
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
+    partial = items.groupBy(group.alias("_group")).agg(F.expr(f"approx_top_k_accumulate(_route, {size})").alias("_sketch"))
+    sketch = partial.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {size}), {int(k)})").alias("_top"))
     hits = [(h["item"], int(h["count"])) for h in (sketch.first()["_top"] or [])]
     if len(hits) < k:
-        hits += _fill_routes(items, [h[0] for h in hits], k - len(hits), prefix_rows)
+        hits += _fill_routes(items, [h[0] for h in hits], k - len(hits))
     spark = trips.sparkSession
     found = spark.createDataFrame(hits, "_route string, est_count bigint")
     parts = F.split(F.col("_route"), "\\" + _SEP, 2)

@@ -57,16 +57,14 @@ def latest_dropoff_micros(trips: DataFrame) -> int | None:
     return trips.agg(F.unix_micros(F.max("dropoff_datetime"))).first()[0]
 
 
-# First tail searched for the latest kept drop-off, and its growth per retry.
+# Tail searched for the latest kept drop-off before all rows are.
 TAIL_SEARCH_MINUTES = 120
-TAIL_GROWTH = 16
 
 
 def latest_kept_dropoff_micros(
     trips: DataFrame,
     keep: Column,
     first_tail_minutes: int = TAIL_SEARCH_MINUTES,
-    growth: int = TAIL_GROWTH,
 ) -> int | None:
     """Greatest drop-off among rows satisfying ``keep``, reading as little as possible.
 
@@ -74,8 +72,8 @@ def latest_kept_dropoff_micros(
     kept rows are searched in a tail ``[latest - span, latest]`` whose bound
     is a literal, so Parquet skips every row group ending before it.  A kept
     row found there is the answer (any later kept row would lie in the tail
-    too); otherwise the span grows ``growth``-fold, and once it covers the
-    whole range a last unbounded pass decides.  On drop-off-ordered history
+    too); otherwise, as after one faulty date in the far future, a single
+    unbounded pass decides.  On drop-off-ordered history
     this reads one column fully and a few row groups of the others.
     """
     dropoff = F.col("dropoff_datetime")
@@ -85,12 +83,11 @@ def latest_kept_dropoff_micros(
     if span["hi"] is None:
         return None
     tail = first_tail_minutes * 60 * 1_000_000
-    while span["hi"] - tail > span["lo"]:
+    if span["hi"] - tail > span["lo"]:
         bound = _micros_literal(span["hi"] - tail)
         found = trips.where(keep & (dropoff >= bound)).agg(F.unix_micros(F.max(dropoff))).first()[0]
         if found is not None:
             return found
-        tail *= growth
     return trips.where(keep).agg(F.unix_micros(F.max(dropoff))).first()[0]
 
 
@@ -165,19 +162,6 @@ def trips_in_window(trips: DataFrame, bounds: WindowBounds) -> DataFrame:
     return trips.where(in_window_predicate(bounds.start, bounds.end))
 
 
-def trips_in_window_frame(trips: DataFrame, window: DataFrame) -> DataFrame:
-    """Range join of trips with a one-row window DataFrame, kept lazy.
-
-    The window side is a single row, so broadcasting it is bounded; Spark
-    plans a broadcast nested-loop join that streams the trips once.
-    """
-    bounds = F.broadcast(window.select("window_start", "window_end"))
-    joined = trips.join(
-        bounds, in_window_predicate(F.col("window_start"), F.col("window_end")), "inner"
-    )
-    return joined.drop("window_start", "window_end")
-
-
 def window_struct(minutes: int = WINDOW_MINUTES, slide: int = SLIDE_MINUTES) -> Column:
     """Spark's sliding window on the drop-off, one millisecond longer than the report window."""
     return F.window(

@@ -111,6 +111,11 @@ def live_top_routes(spark: SparkSession, base: str) -> DataFrame:
     return flagship.top_routes(_trips(spark, base), live_flag="Y", as_of=LIVE_AS_OF)
 
 
+def live_top_cell_routes(spark: SparkSession, base: str, as_of: str = "2013-03-13 12:00:00") -> DataFrame:
+    """The ten most frequent grid-cell routes of the 30 minutes before a clock instant."""
+    return flagship.top_routes(_trips(spark, base), live_flag="Y", as_of=as_of, key="cell")
+
+
 def routes_report(spark: SparkSession, base: str) -> DataFrame:
     """The one-row 23-column report of the exact-route ranking."""
     return flagship.routes_report_of(_trips(spark, base), JOB_STARTED_AT, REPORT_AT)
@@ -185,11 +190,6 @@ def write_report_text(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def report_text_line(spark: SparkSession, base: str) -> DataFrame:
-    """The replay report's text line, without writing it."""
-    return report_line(flagship.routes_report_of(_trips(spark, base), JOB_STARTED_AT, REPORT_AT))
-
-
 def export_clean_trips(spark: SparkSession, base: str) -> DataFrame:
     """Write clean in-grid trips as headerless CSV and read them back."""
     path = work_path(spark, "clean_trips_csv")
@@ -247,35 +247,42 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def sliding_route_counts(spark: SparkSession, base: str) -> DataFrame:
     """The trip table read as a stream; closed windows' exact-route counts."""
     sink, checkpoint = _stream_paths(spark, "sliding_route_counts")
-    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    trips = stream_sources.trip_table_stream(spark, stream_sources.table_path(base, "taxi_trips"))
     return stream_jobs.run_sliding_route_counts(spark, trips, sink, checkpoint)
 
 
+def sliding_cell_route_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The trip table read as a stream; closed windows' grid-cell route counts."""
+    sink, checkpoint = _stream_paths(spark, "sliding_cell_route_counts")
+    trips = stream_sources.trip_table_stream(spark, stream_sources.table_path(base, "taxi_trips"))
+    return stream_jobs.run_sliding_route_counts(spark, trips, sink, checkpoint, key="cell")
+
+
 def sliding_top_routes(spark: SparkSession, base: str) -> DataFrame:
     """The trip table read as a stream; each closed window's top exact routes."""
     sink, checkpoint = _stream_paths(spark, "sliding_top_routes")
-    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    trips = stream_sources.trip_table_stream(spark, stream_sources.table_path(base, "taxi_trips"))
     return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="coords")
 
 
 def sliding_top_cell_routes(spark: SparkSession, base: str) -> DataFrame:
     """The trip table read as a stream; each closed window's top grid-cell routes."""
     sink, checkpoint = _stream_paths(spark, "sliding_top_cell_routes")
-    trips = stream_sources.trip_table_stream(spark, base, "taxi_trips.parquet")
+    trips = stream_sources.trip_table_stream(spark, stream_sources.table_path(base, "taxi_trips"))
     return stream_jobs.run_sliding_top_routes(spark, trips, sink, checkpoint, key="cell")
 
 
 def stream_clean_trips(spark: SparkSession, base: str) -> DataFrame:
     """The feed-line table read as a stream, passed on as clean in-grid trips."""
     sink, checkpoint = _stream_paths(spark, "stream_clean_trips")
-    parsed = stream_sources.trip_line_stream(spark, base, "trip_lines.parquet")
+    parsed = stream_sources.trip_line_stream(spark, stream_sources.table_path(base, "trip_lines"))
     return stream_jobs.run_clean_trip_stream(spark, parsed, sink, checkpoint)
 
 
 def live_report_stream(spark: SparkSession, base: str) -> DataFrame:
     """Feed lines as a stream; after each trigger the wall-clock report is rewritten."""
     root = work_path(spark, "live_report_stream")
-    parsed = stream_sources.trip_line_stream(spark, base, "trip_lines.parquet")
+    parsed = stream_sources.trip_line_stream(spark, stream_sources.table_path(base, "trip_lines"))
     return stream_jobs.run_live_report_stream(
         spark, parsed, f"{root}/trips", f"{root}/report", f"{root}/checkpoint"
     )

@@ -52,11 +52,6 @@ def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
     return text.select(once(*trip_fields_from_text_columns()))
 
 
-def read_trips_native(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless trip CSV through Spark's own typed CSV parser (lenient)."""
-    return spark.read.schema(TRIP_SCHEMA).options(**FEED_CSV_OPTIONS).csv(path)
-
-
 def read_trips_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read a trip CSV letting Spark guess column types, then name columns by position.
 

@@ -43,6 +43,14 @@ SLIDING_COUNTS_SCHEMA = T.StructType(
         T.StructField("count", T.LongType(), False),
     ]
 )
+SLIDING_CELL_COUNTS_SCHEMA = T.StructType(
+    [
+        *_WINDOW_FIELDS,
+        T.StructField("startcell", T.StringType(), True),
+        T.StructField("endcell", T.StringType(), True),
+        T.StructField("count", T.LongType(), False),
+    ]
+)
 SLIDING_RANKING_SCHEMA = T.StructType(
     [
         *_WINDOW_FIELDS,
@@ -52,13 +60,17 @@ SLIDING_RANKING_SCHEMA = T.StructType(
         T.StructField("count", T.LongType(), False),
     ]
 )
+# Given in full, as a table without any trip yet has no files to infer it from.
+STORED_TRIP_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField("dropoff_hour", T.TimestampType(), True)])
 CLEAN_LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType(), True), *TRIP_SCHEMA.fields])
 
 
 def _read_or_empty(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     try:
         return read_batch_sink(spark, sink, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch was ever written
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -67,17 +79,19 @@ def run_sliding_route_counts(
     trips: DataFrame,
     sink: str,
     checkpoint: str,
+    key: str = "coords",
     minutes: int = WINDOW_MINUTES,
     slide: int = SLIDE_MINUTES,
     lateness_seconds: int = LATENESS_SECONDS,
     grid: Grid = DEFAULT_GRID,
 ) -> DataFrame:
-    """Append each closed window's exact-route counts; returns the sink's rows."""
-    counts = sliding_route_counts(trips, "coords", grid, minutes, slide, lateness_seconds)
-    out = counts.select("window_start", "window_end", *COORD_KEY, "count")
+    """Append each closed window's route counts; returns the sink's rows."""
+    counts = sliding_route_counts(trips, key, grid, minutes, slide, lateness_seconds)
+    schema = SLIDING_COUNTS_SCHEMA if key == "coords" else SLIDING_CELL_COUNTS_SCHEMA
+    out = counts.select(*schema.names)
     with session_conf(spark, SINGLE_OPERATOR_WATERMARK):
         start_batch_sink(out, sink, checkpoint).awaitTermination()
-    return _read_or_empty(spark, sink, SLIDING_COUNTS_SCHEMA)
+    return _read_or_empty(spark, sink, schema)
 
 
 def run_sliding_top_routes(
@@ -142,7 +156,7 @@ def live_report_writer(
         )
         hourly.write.mode("overwrite").partitionBy("dropoff_hour").parquet(f"{trips_table}/batch_id={batch_id}")
         bounds = live_bounds(minutes, clock)
-        stored = spark.read.parquet(trips_table).where(
+        stored = spark.read.schema(STORED_TRIP_SCHEMA).parquet(trips_table).where(
             F.col("dropoff_hour") >= F.date_trunc("hour", bounds.start)
         )
         window = trips_in_window(stored.select(*TRIP_COLUMNS), bounds)

@@ -33,6 +33,7 @@ from cabflow.operators.cleaning import clean_grid_trips
 from cabflow.operators.routes import check_key, counts_for_key, rank_routes_per_group
 from cabflow.operators.windows import sliding_windows
 from cabflow.schema import COORD_KEY
+from cabflow.streaming.arrivals import SEEN_BEFORE
 
 
 # Late rows are judged by the watermark that also closes windows.
@@ -58,11 +59,17 @@ def sliding_route_counts(
     slide: int = SLIDE_MINUTES,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
-    """Per closed window and route, its trip count (stream in, append-mode stream out)."""
+    """Per closed window and route, its trip count (stream in, append-mode stream out).
+
+    Trips with ``seen_before`` (see ``arrivals``) skip windows that had closed before their file arrived.
+    """
     check_key(key)
     framed = sliding_windows(
         watermarked_clean_trips(trips, grid, lateness_seconds), minutes, slide, keep_struct=True
     )
+    if SEEN_BEFORE in framed.columns:
+        closed = F.col("window_end") <= F.col(SEEN_BEFORE) - F.make_dt_interval(secs=F.lit(lateness_seconds))
+        framed = framed.where(~F.coalesce(closed, F.lit(False)))
     counts = counts_for_key(framed, key, grid, by=["window"])
     route_cols = COORD_KEY + ["startcell", "endcell"] if key == "coords" else ["startcell", "endcell"]
     return counts.select(

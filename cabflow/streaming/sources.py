@@ -7,6 +7,7 @@ parses trips with the same strict rules as the batch readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.functions.parsing import once, trip_fields_from_text_columns
 from cabflow.schema import TRIP_LINE_SCHEMA, TRIP_SCHEMA, TRIP_TEXT_SCHEMA
@@ -22,6 +23,14 @@ def _reader(spark: SparkSession, glob: str | None, max_files_per_trigger: int |
     return reader
 
 
+def table_path(base: str, name: str) -> str:
+    """A path that streams the table ``name`` of a folder, be it a single file or a folder of files.
+
+    File streams take folders and patterns but no plain file, so this is a pattern that only the table matches.
+    """
+    return f"{base}/{name}.parque[t]"
+
+
 def trip_table_stream(
     spark: SparkSession, directory: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -38,12 +47,18 @@ def trip_line_stream(
 
 
 def trip_csv_stream(
-    spark: SparkSession, directory: str, glob: str | None = None, max_files_per_trigger: int | None = 1
+    spark: SparkSession,
+    directory: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = 1,
+    with_file: bool = False,
 ) -> DataFrame:
     """Parsed trips from headerless feed CSV files, oldest file first.
 
     Files are taken in modification-time order, ``max_files_per_trigger`` per
-    micro-batch (one by default, so each file is its own trigger).
+    micro-batch (one by default, so each file is its own trigger).  With
+    ``with_file``, each trip has its file's ``arrived_at`` and ``file_name``.
     """
     reader = _reader(spark, glob, max_files_per_trigger).schema(TRIP_TEXT_SCHEMA).options(**FEED_CSV_OPTIONS)
-    return reader.csv(directory).select(once(*trip_fields_from_text_columns()))
+    file = [F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("_metadata.file_name").alias("file_name")]
+    return reader.csv(directory).select(*(file if with_file else []), once(*trip_fields_from_text_columns()))

@@ -65,3 +65,12 @@ def test_report_lines_split_and_quarantine(spark):
     assert [r.line_id for r in got] == [1]
     assert got[0].delay_in_sec == 325 and got[0].start_cell_id_3 is None and got[0].pickup_datetime is not None
     assert sorted(r.line_id for r in quarantine.collect()) == [2, 3, 4]
+
+
+def test_line_ends_and_utc_offsets(spark):
+    from cabflow.functions import clock, parsing
+
+    row = spark.createDataFrame([("9.5\r", "7\n")], "a string, b string").select(parsing.strict_double(F.col("a")), parsing.strict_int(F.col("b"))).first()
+    assert tuple(row) == (None, None)
+    assert clock.parse_instant("2013-03-12T19:00:00+02:00").hour == 17
+    assert clock.parse_instant("2013-03-12 19:00:00Z").hour == 19

@@ -101,3 +101,59 @@ def test_trip_behind_an_earlier_files_watermark_counts_only_in_open_windows(spar
     assert "11:50" not in by_window
     # Only windows ending by the final watermark (13:29) are emitted.
     assert max(by_window) == "12:35"
+
+
+def test_many_files_per_trigger_equal_one_file_per_trigger(spark, sf0001, scratch):
+    from cabflow.streaming.arrivals import arrived_trips
+    from cabflow.streaming.sources import trip_csv_stream
+
+    lines = tables.trip_lines(spark, sf0001)
+    names = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    rows = {}
+    for r in lines.orderBy("line_id").collect():
+        rows.setdefault(names.index(r.source_file) // 40, []).append(r.line)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def arrive(numbers):
+        for n in numbers:
+            path = os.path.join(landing, f"{n:04d}.csv")
+            with open(path, "w") as out:
+                out.write("\n".join(rows[n]) + "\n")
+            os.utime(path, (1_000_000 + n, 1_000_000 + n))
+
+    def many():
+        files = trip_csv_stream(spark, landing, max_files_per_trigger=3, with_file=True)
+        trips = arrived_trips(spark, files, f"{scratch}/stage", f"{scratch}/ck1")
+        return sorted(run_sliding_top_routes(spark, trips, f"{scratch}/many", f"{scratch}/ck2").collect())
+
+    # The oldest trips arrive last, after a restart, when their windows are closed.
+    order = sorted(rows)
+    rows = {n: rows[(n + 1) % len(order)] for n in order}
+    arrive(order[:-2])
+    first = many()
+    arrive(order[-2:])
+    both = many()
+    single = run_sliding_top_routes(spark, trip_csv_stream(spark, landing), f"{scratch}/one", f"{scratch}/ck3")
+    assert first and set(first) <= set(both)
+    assert both == sorted(single.collect())
+
+
+def test_tables_in_one_file_or_many_stream_the_same_rows(spark, sf0001, scratch):
+    from cabflow.plans import warehouse
+
+    for name in ("taxi_trips", "trip_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (warehouse.sliding_cell_route_counts, warehouse.stream_clean_trips):
+        one, many = query(spark, sf0001), query(spark, scratch)
+        assert one.count() > 0 and sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
+
+
+def test_live_report_before_the_first_clean_trip(spark, scratch):
+    from cabflow.schema import TRIP_SCHEMA
+    from cabflow.sources.reports import read_report
+    from cabflow.streaming.jobs import live_report_writer
+
+    live_report_writer(spark, f"{scratch}/trips", f"{scratch}/report", clock="2013-03-12 19:00:00")(spark.createDataFrame([], TRIP_SCHEMA), 0)
+    (row,) = read_report(spark, f"{scratch}/report").collect()
+    assert row[2] is None

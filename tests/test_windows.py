@@ -27,6 +27,6 @@ def test_tail_search_skips_late_rejected_rows(spark):
     keep = clean_predicate() & grid_predicate()
     expected = latest_dropoff_micros(trips.where(keep))
     assert latest_kept_dropoff_micros(trips, keep) == expected
-    assert latest_kept_dropoff_micros(trips, keep, first_tail_minutes=1, growth=2) == expected
+    assert latest_kept_dropoff_micros(trips, keep, first_tail_minutes=1) == expected
     assert latest_kept_dropoff_micros(trips.where(F.lit(False)), keep) is None
     assert latest_kept_dropoff_micros(trips, keep & F.lit(False)) is None
