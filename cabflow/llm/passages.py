@@ -31,6 +31,7 @@ PICK_FROM = 31  # 20 + 31 = 51 words, the shortest repeat that is always found
 LONGEST_GAP = PICK_FROM - PARAGRAPH_WORDS  # between neighbouring paragraphs of one repeat
 # 3 bands of 3 rows: paragraphs of likeness 0.8 meet with a probability of 0.88, of 0.9 with 0.98, equal ones always.
 BANDS, ROWS = 3, 3
+KEYS = [f"key_{band}" for band in range(BANDS)]
 PLACE_BITS = np.uint64((1 << 28) - 1)
 WIDTH = PARAGRAPH_WORDS - NGRAM + 1
 
@@ -50,7 +51,7 @@ def paragraph_starts(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of each paragraph: key, hash of the paragraph's wording, doc_id, first word."""
+    """A row for each paragraph: hash of its wording, doc_id, first word, and a key for each band."""
     odd = np.random.default_rng(20130313).integers(0, 1 << 63, WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         sizes = np.cumsum(np.diff(batch.column(1).offsets.to_numpy()))
@@ -66,20 +67,20 @@ def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.searchsorted(np.cumsum(counts), starts, "right")
             doc_id = batch.column(0).slice(begin, end - begin).to_numpy()[owner]
             first = (starts - (np.cumsum(counts) - counts)[owner]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.T.ravel()), *(pa.array(np.tile(x, BANDS)) for x in (wording, doc_id, first)), pa.array(np.repeat(np.arange(BANDS, dtype=np.int8), len(starts)))], names=["key", "wording", "doc_id", "word", "band"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (wording, doc_id, first, *np.ascontiguousarray(keys.T))], names=["wording", "doc_id", "word", *KEYS])
 
 
 def alike_wordings(hashed: DataFrame, likely: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of ``likely`` whose full 5-gram sets reach the threshold.
 
-    ``likely`` has the wordings a and b with a place of each (a_doc, a_word, b_doc, b_word).
+    ``likely`` has distinct pairs of wordings with a place of each (a_doc, a_word, b_doc, b_word).
     """
     places = likely.select(F.explode(F.array(*[F.struct(F.col(x).alias("wording"), F.col(f"{x}_doc").alias("doc_id"), F.col(f"{x}_word").alias("word")) for x in "ab"])).alias("p")).select("p.*")
     wanted = places.groupBy("wording").agg(F.min(F.struct("doc_id", "word")).alias("p")).select("wording", "p.*")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("wording", "word")).alias("wanted"))
     cut = hashed.join(by_document, "doc_id").select("hashes", F.explode("wanted").alias("w")).select("w.wording", F.slice("hashes", F.col("w.word") + 1, PARAGRAPH_WORDS).alias("words"))
-    sets = saved(cut.withColumn("grams", F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(WIDTH)), lambda k: F.xxhash64(F.slice("words", k, NGRAM))))).select("wording", "grams"), "wordings")
-    both = likely.select("a", "b").distinct().join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
+    sets = saved(cut.withColumn("grams", F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(WIDTH)), lambda k: F.xxhash64(F.slice("words", k, NGRAM))))).select("wording", "grams"), "grams")
+    both = likely.select("a", "b").join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     return both.where(common >= threshold * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
 
@@ -93,27 +94,22 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     LONGEST_GAP words between two repeated paragraphs count as repeated too; repeats within one document don't. Null texts and those of under twenty words have none.
     """
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-    rows = hashed.where(F.size("hashes") >= PARAGRAPH_WORDS).mapInArrow(paragraphs, "key long, wording long, doc_id long, word int, band byte")
-    bucket = Window.partitionBy("key").orderBy("wording", "doc_id", "word")
-    place = F.struct("wording", "doc_id", "word")
-    met = rows.withColumns({"before": F.lag(place).over(bucket), "after": F.lead("wording").over(bucket), "first": F.first(place).over(bucket.rowsBetween(Window.unboundedPreceding, 0))})
-    repeats = (F.col("band") == 0) & ((F.col("before.wording") == F.col("wording")) | (F.col("after") == F.col("wording")))
-    differs = F.col("before.wording") != F.col("wording")
-    met = saved(met.where(repeats | differs).select("wording", "doc_id", "word", F.when(differs, F.col("before")).alias("before"), F.when(differs, F.col("first")).alias("first"), F.coalesce(repeats, F.lit(False)).alias("repeats")), "met")
+    fields = ["wording long", "doc_id long", "word int", *[f"{key} long" for key in KEYS]]
+    rows = saved(hashed.where(F.size("hashes") >= PARAGRAPH_WORDS).mapInArrow(paragraphs, ", ".join(fields)), "paragraphs")
+    # One row for each wording, however often it occurs, with its first document and a place in it.
+    wordings = saved(rows.groupBy("wording").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"), F.count("*").alias("n"), *[F.min(key).alias(key) for key in KEYS]), "wordings")
 
-    other = F.explode(F.array_distinct(F.array("before", "first"))).alias("o")
-    near = met.where("before is not null").select("wording", "doc_id", "word", other).select(
+    bucket = Window.partitionBy("key").orderBy("wording")
+    place = F.struct("wording", "doc_id", "word")
+    met = wordings.select("wording", "doc_id", "word", F.explode(F.array(*KEYS)).alias("key")).withColumns({"before": F.lag(place).over(bucket), "first": F.first(place).over(bucket.rowsBetween(Window.unboundedPreceding, 0))})
+    near = met.where("before is not null").select("wording", "doc_id", "word", F.explode(F.array_distinct(F.array("before", "first"))).alias("o")).select(
         F.col("wording").alias("a"), F.col("doc_id").alias("a_doc"), F.col("word").alias("a_word"), F.col("o.wording").alias("b"), F.col("o.doc_id").alias("b_doc"), F.col("o.word").alias("b_word")
     )
-    alike = saved(alike_wordings(hashed, near, threshold), "alike")
-    clusters = components(alike)
-
-    # An alike wording may occur only once, so it isn't among the repeats.
-    single = near.join(alike, ["a", "b"]).select(F.explode(F.array(*[F.struct(F.col(x).alias("wording"), F.col(f"{x}_doc").alias("doc_id"), F.col(f"{x}_word").alias("word")) for x in "ab"])).alias("p")).select("p.*")
-    found = met.where("repeats").select("wording", "doc_id", "word").unionAll(single).distinct().join(clusters.withColumnRenamed("node", "wording"), "wording", "left")
-    found = saved(found.select("doc_id", "word", F.coalesce("component", "wording").alias("cluster")), "found")
-    firsts = found.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"))
-    removed = found.join(firsts, "cluster").where("doc_id != first_doc_id")
+    clusters = components(alike_wordings(hashed, saved(near.dropDuplicates(["a", "b"]), "near"), threshold)).withColumnRenamed("node", "wording")
+
+    labelled = wordings.join(clusters, "wording", "left").where("n > 1 or component is not null").select("wording", "doc_id", F.coalesce("component", "wording").alias("cluster"))
+    firsts = labelled.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"))
+    removed = rows.select("wording", "doc_id", "word").join(labelled.select("wording", "cluster").join(firsts, "cluster"), "wording").where("doc_id != first_doc_id")
     merged = F.aggregate(
         F.array_sort("words"),
         F.array().cast("array<struct<begin:int,end:int>>"),
