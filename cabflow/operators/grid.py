@@ -129,7 +129,10 @@ def _lookup_cell(
         ]
     )
     columns = trips.columns
-    probes = trips.withColumn("_o", F.explode(offsets)).where(F.col("_o").isNotNull()).select(
+    # Few points lie so near to an edge; all others have one probe and never meet the nine candidates.
+    near_edge = F.least(east_frac, south_frac, 1 - east_frac, 1 - south_frac) < _EDGE_FRACTION
+    centre = F.array(F.struct(F.lit(0).alias("de"), F.lit(0).alias("ds")))
+    probes = trips.withColumn("_o", F.explode(F.when(near_edge, F.array_compact(offsets)).otherwise(centre))).select(
         *columns,
         (east + F.col("_o.de")).alias("_probe_east"),
         (south + F.col("_o.ds")).alias("_probe_south"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, validation
+from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, taxis, validation
 from cabflow.operators.report import report_line
 from cabflow.operators.routes import route_counts as count_routes
 from cabflow.plans import flagship
@@ -23,6 +23,7 @@ from cabflow.plans.jobs import append_report_history as append_history
 from cabflow.session import work_path
 from cabflow.sources import reports as report_io
 from cabflow.sources import tables
+from cabflow.sources import trip_store
 from cabflow.sources import trips as trip_io
 from cabflow.streaming import jobs as stream_jobs
 from cabflow.streaming import sources as stream_sources
@@ -238,6 +239,41 @@ def all_time_route_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_routes(cleaning.clean_grid_trips(_trips(spark, base)))
 
 
+def driver_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Every driver's shifts, with their trips, taxis and takings."""
+    return taxis.driver_shifts(clean_grid_trips(spark, base))
+
+
+def hourly_cell_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Taxis taken and freed per hour and grid cell, and where they gather."""
+    return taxis.hourly_cell_flow(clean_grid_trips(spark, base))
+
+
+def next_fare_wait_by_cell(spark: SparkSession, base: str) -> DataFrame:
+    """How long taxis wait for their next passenger, by the cell of the last drop-off."""
+    return taxis.next_fare_wait_by_cell(clean_grid_trips(spark, base))
+
+
+def suspect_fares(spark: SparkSession, base: str) -> DataFrame:
+    """Fares far from what other trips between the same cells cost."""
+    return taxis.suspect_fares(clean_grid_trips(spark, base))
+
+
+def load_trip_store_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the feed into a new trip store and return the store."""
+    store = work_path(spark, "trip_store")
+    trip_store.load_trip_store(tables.trip_lines(spark, base), store)
+    return trip_store.read_trip_store(spark, store)
+
+
+def repair_report_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the archive of text reports anew with mended lines; set aside what stays unreadable."""
+    root = work_path(spark, "report_archive")
+    readable, unreadable = report_io.repair_report_lines(tables.report_lines(spark, base))
+    readable.select("line").write.text(f"{root}/archive")
+    unreadable.write.parquet(f"{root}/unreadable")
+    return readable.select("line_id", "written_at", "line", "repaired")
+
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     root = work_path(spark, name)

@@ -428,6 +428,61 @@ FROM ({REPORT_REQUESTS_JOB_SQL})
 WHERE request_id IN (SELECT request_id FROM report_requests WHERE coalesce(top_k, {TOP_K}) = {TOP_K})"""
 
 
+_CELLED = f"SELECT *, {_STARTCELL} AS startcell, {_ENDCELL} AS endcell FROM taxi_trips WHERE {_CLEAN} AND {_GRID}"
+
+DRIVER_SHIFTS_SQL = f"""
+WITH marked AS (
+  SELECT *, coalesce(dropoff_datetime > lag(dropoff_datetime) OVER w + INTERVAL 4 HOUR, false) AS opens
+  FROM ({_CELLED}) WHERE hack_license IS NOT NULL
+  WINDOW w AS (PARTITION BY hack_license ORDER BY dropoff_datetime)
+),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY hack_license ORDER BY dropoff_datetime) AS shift FROM marked
+)
+SELECT hack_license, timezone('UTC', min(dropoff_datetime)) AS first_dropoff, timezone('UTC', max(dropoff_datetime)) AS last_dropoff,
+       count(*) AS trips, count(DISTINCT medallion) AS taxis, sum(total_amount) AS takings
+FROM numbered GROUP BY hack_license, shift"""
+
+HOURLY_CELL_FLOW_SQL = f"""
+WITH events AS (
+  SELECT date_trunc('hour', timezone('UTC', pickup_datetime)) AS hour, startcell AS cell_id, 1 AS up, 0 AS off FROM ({_CELLED})
+  UNION ALL SELECT date_trunc('hour', timezone('UTC', dropoff_datetime)), endcell, 0, 1 FROM ({_CELLED})
+),
+hourly AS (SELECT hour, cell_id, sum(up) AS pickups, sum(off) AS dropoffs FROM events GROUP BY hour, cell_id)
+SELECT *, sum(dropoffs - pickups) OVER (PARTITION BY cell_id ORDER BY hour) AS balance FROM hourly"""
+
+NEXT_FARE_WAIT_BY_CELL_SQL = f"""
+WITH trips AS (SELECT * FROM ({_CELLED}) WHERE medallion IS NOT NULL AND pickup_datetime < dropoff_datetime),
+waits AS (
+  SELECT t.endcell AS cell_id, epoch_us(n.pickup_datetime) - epoch_us(t.dropoff_datetime) AS wait
+  FROM trips t ASOF LEFT JOIN (SELECT DISTINCT medallion, pickup_datetime FROM trips) n
+    ON t.medallion = n.medallion AND t.dropoff_datetime <= n.pickup_datetime
+)
+SELECT cell_id, count(*) AS dropoffs, count(wait) AS followed, median(wait / 1e6) AS median_wait_sec FROM waits GROUP BY cell_id"""
+
+SUSPECT_FARES_SQL = f"""
+WITH fares AS (SELECT * FROM ({_CELLED}) WHERE fare_amount IS NOT NULL),
+usual AS (SELECT startcell, endcell, count(*) AS route_trips, median(fare_amount) AS median_fare FROM fares GROUP BY startcell, endcell)
+SELECT medallion, hack_license, timezone('UTC', pickup_datetime) AS pickup_datetime, timezone('UTC', dropoff_datetime) AS dropoff_datetime,
+       fare_amount, startcell, endcell, route_trips, median_fare
+FROM fares JOIN usual USING (startcell, endcell)
+WHERE route_trips >= 3 AND (fare_amount > 5 * median_fare OR 5 * fare_amount < median_fare)"""
+
+LOAD_TRIP_STORE_JOB_SQL = f"""
+SELECT line_id, source_file, CAST(dropoff_datetime AS DATE) AS trip_date, {_COLS}
+FROM ({PARSED_LINES_SQL}) WHERE {_CLEAN} AND {_GRID}
+QUALIFY row_number() OVER (PARTITION BY {_COLS} ORDER BY source_file, line_id) = 1"""
+
+REPAIR_REPORT_ARCHIVE_JOB_SQL = """
+WITH mended AS (
+  SELECT line_id, written_at, line AS before,
+         array_to_string(list_transform(string_split(line, '|'), lambda f: CASE WHEN regexp_full_match(f, 'NULL(,NULL)+') THEN replace(f, ',', '|') ELSE f END), '|') AS line
+  FROM report_lines
+)
+SELECT line_id, timezone('UTC', written_at) AS written_at, line, line <> before AS repaired
+FROM mended WHERE len(string_split(line, '|')) = 23"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries SQL can state exactly."""
     return {
@@ -467,4 +522,10 @@ def oracle_queries() -> dict[str, str]:
         "write_report_text": WRITE_REPORT_TEXT_SQL,
         "report_requests_job": REPORT_REQUESTS_JOB_SQL,
         "append_report_history": APPEND_REPORT_HISTORY_SQL,
+        "driver_shifts": DRIVER_SHIFTS_SQL,
+        "hourly_cell_flow": HOURLY_CELL_FLOW_SQL,
+        "next_fare_wait_by_cell": NEXT_FARE_WAIT_BY_CELL_SQL,
+        "suspect_fares": SUSPECT_FARES_SQL,
+        "load_trip_store_job": LOAD_TRIP_STORE_JOB_SQL,
+        "repair_report_archive_job": REPAIR_REPORT_ARCHIVE_JOB_SQL,
     }

@@ -75,6 +75,19 @@ def parse_report_lines(lines: DataFrame, sep: str = "|") -> tuple[DataFrame, Dat
     return rows, quarantine
 
 
+def repair_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mend stored report lines whose missing routes were written as one field of comma-joined NULLs.
+
+    Returns ``(readable, unreadable)``: the lines that have 23 fields, mended where needed and marked by
+    ``repaired``, and the other lines as they were.
+    """
+    mended = F.transform(F.split("line", r"\|", -1), lambda f: F.when(f.rlike(r"\ANULL(,NULL)+\z"), F.translate(f, ",", "|")).otherwise(f))
+    split = lines.withColumn("_mended", F.array_join(mended, "|"))
+    good = F.size(F.split("_mended", r"\|", -1)) == len(REPORT_COLUMNS)
+    readable = split.where(good).withColumn("repaired", F.col("_mended") != F.col("line")).withColumn("line", F.col("_mended")).drop("_mended")
+    return readable, split.where(~F.coalesce(good, F.lit(False))).drop("_mended")
+
+
 def read_report_text(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Read report text lines back into the 23 typed columns."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")
