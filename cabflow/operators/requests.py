@@ -7,14 +7,13 @@ requests are answered together:
    for the exact key ``cell``, defaults for nulls) and their windows computed;
    replay windows share the latest clean in-grid drop-off.
 2. Identical windows are answered once.
-3. Trips are range-joined to windows through time buckets: a window is
-   expanded into the buckets its span touches, a trip falls into the bucket
-   of its drop-off, the equi-join runs on the bucket and the exact closed
-   containment test follows.  The window side is small and is broadcast when
-   Spark's size estimate allows; otherwise both sides shuffle on the bucket,
-   and AQE splits a hot bucket.
-4. Routes are counted per (window, route) in one aggregation for both route
-   kinds and ranked per window, keeping at most the largest requested depth
+3. Time is cut into buckets. Routes are counted once per bucket, and a window
+   adds up the counts of the buckets that lie wholly inside it. Single trips are
+   tested only against windows that begin or end in one of their buckets, so
+   overlapping windows don't multiply the trips.  The window side is small and is
+   broadcast when Spark's size estimate allows; otherwise both sides shuffle on
+   the bucket, and AQE splits a hot bucket.
+4. Both kinds of counts are summed per (window, route) and ranked per window, keeping at most the largest requested depth
    per window and task before the shuffle.
 5. Each request takes its own first k routes, as a rank-sorted array.
 """
@@ -86,48 +85,61 @@ def _bucket(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(width_seconds))
 
 
-def window_trip_join(
-    trips: DataFrame, windows: DataFrame, bucket_minutes: int = BUCKET_MINUTES
+def _route(cell: bool, grid: Grid) -> Column:
+    """A trip's route: cell labels without coordinates, or coordinates with their labels."""
+    labels = (start_cell(grid), end_cell(grid)) if cell else (pickup_label(), dropoff_label())
+    coords = [(F.lit(None).cast("double") if cell else F.col(c)).alias(c) for c in COORD_KEY]
+    return F.struct(F.lit(cell).alias("cell"), labels[0].alias("startcell"), labels[1].alias("endcell"), *coords)
+
+
+def window_route_counts(
+    trips: DataFrame, windows: DataFrame, grid: Grid = DEFAULT_GRID, bucket_minutes: int = BUCKET_MINUTES
 ) -> DataFrame:
-    """Trips paired with every window holding both their times (range join by buckets)."""
+    """Trips per window and route, of the trips with both times inside the window.
+
+    ``windows`` has distinct (window_start, window_end, cell). A trip spans the buckets from that of its earlier
+    time to that of its later one.
+    """
     width = bucket_minutes * 60
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    placed = trips.withColumn("_from", _bucket(F.least(pickup, dropoff), width)).withColumn("_to", _bucket(F.greatest(pickup, dropoff), width))
     spans = windows.select(
-        "*",
-        F.explode(
-            F.sequence(_bucket(F.col("window_start"), width), _bucket(F.col("window_end"), width))
-        ).alias("_bucket"),
+        "window_start",
+        "window_end",
+        "cell",
+        _bucket(F.col("window_start"), width).alias("_first"),
+        _bucket(F.col("window_end"), width).alias("_last"),
     )
-    keyed = trips.withColumn("_bucket", _bucket(F.col("dropoff_datetime"), width))
-    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    inside = (
-        (pickup >= F.col("window_start"))
-        & (pickup <= F.col("window_end"))
-        & (dropoff >= F.col("window_start"))
-        & (dropoff <= F.col("window_end"))
+    group = ["window_start", "window_end", "cell", "startcell", "endcell", *COORD_KEY]
+
+    per_bucket = (
+        placed.select("_from", "_to", F.inline(F.array(_route(False, grid), _route(True, grid))))
+        .groupBy("_from", "_to", "cell", "startcell", "endcell", *COORD_KEY)
+        .agg(F.count("*").alias("count"))
     )
-    return keyed.join(spans, "_bucket").where(inside).drop("_bucket")
+    whole = F.when(F.col("_last") - F.col("_first") > 1, F.sequence(F.col("_first") + 1, F.col("_last") - 1))
+    inside = spans.withColumn("_to", F.explode(whole)).drop("_last")
+    inner = per_bucket.join(inside, ["_to", "cell"]).where(F.col("_from") > F.col("_first")).select(*group, "count")
+
+    def sides(first: str, last: str) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(side).alias("_side"), F.col(c).alias("_edge")) for side, c in (("start", first), ("end", last))]))
+
+    # A trip that meets both ends of a window counts at its start.
+    once = (F.col("_side") == "start") | (F.col("_from") != F.col("_first"))
+    held = pickup.between(F.col("window_start"), F.col("window_end")) & dropoff.between(F.col("window_start"), F.col("window_end"))
+    met = placed.select("*", sides("_from", "_to")).join(spans.select("*", sides("_first", "_last")), ["_side", "_edge"]).where(once & held)
+    route = F.when(F.col("cell"), _route(True, grid)).otherwise(_route(False, grid))
+    edge = met.select("window_start", "window_end", route.alias("_route")).select("window_start", "window_end", "_route.*").groupBy(*group).agg(F.count("*").alias("count"))
+    return inner.unionByName(edge).groupBy(*group).agg(F.sum("count").alias("count"))
 
 
-def rank_mixed_routes(pairs: DataFrame, k: int, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def rank_mixed_routes(counts: DataFrame, k: int) -> DataFrame:
     """Rank routes per window where each window ranks exact routes or cell routes.
 
-    One aggregation serves both kinds: a cell window's rows carry cell labels
-    and null coordinates; an exact window's rows carry coordinate labels and
-    the coordinates themselves (a label names exactly one coordinate pair, so
-    adding the coordinates to the key splits no group).  Ordering by count,
-    then the coordinates, then the labels gives each kind its own tie rule.
+    A cell window's rows have null coordinates. Ordering by count, then the coordinates, then the
+    labels gives each kind its own tie rule.
     """
-    cell = F.col("cell")
-    keyed = pairs.select(
-        "window_start",
-        "window_end",
-        "cell",
-        F.when(cell, start_cell(grid)).otherwise(pickup_label()).alias("startcell"),
-        F.when(cell, end_cell(grid)).otherwise(dropoff_label()).alias("endcell"),
-        *[F.when(~cell, F.col(c)).alias(c) for c in COORD_KEY],
-    )
     group = ["window_start", "window_end", "cell"]
-    counts = keyed.groupBy(*group, "startcell", "endcell", *COORD_KEY).agg(F.count(F.lit(1)).alias("count"))
     spec = Window.partitionBy(*group).orderBy(
         F.col("count").desc(), *[F.col(c).asc() for c in COORD_KEY], "startcell", "endcell"
     )
@@ -160,8 +172,7 @@ def report_requests_job(
         # Literal bounds over all windows reach the scan and skip row groups outside them.
         lo, hi = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
         clean = clean.where(F.col("pickup_datetime").between(lo, hi) & F.col("dropoff_datetime").between(lo, hi))
-    pairs = window_trip_join(clean, windows, bucket_minutes)
-    ranked = rank_mixed_routes(pairs, max_k, grid)
+    ranked = rank_mixed_routes(window_route_counts(clean, windows, grid, bucket_minutes), max_k)
     picked = (
         asked.select("request_id", "window_start", "window_end", "cell", "k")
         .join(ranked, ["window_start", "window_end", "cell"])
