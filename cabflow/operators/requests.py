@@ -86,8 +86,8 @@ def _bucket(ts: Column, width_seconds: int) -> Column:
 
 
 def _route(cell: bool, grid: Grid) -> Column:
-    """A trip's route: cell labels without coordinates, or coordinates with their labels."""
-    labels = (start_cell(grid), end_cell(grid)) if cell else (pickup_label(), dropoff_label())
+    """A trip's route: cell labels without coordinates, or coordinates without labels, which only ranked routes get."""
+    labels = (start_cell(grid), end_cell(grid)) if cell else [F.lit(None).cast("string")] * 2
     coords = [(F.lit(None).cast("double") if cell else F.col(c)).alias(c) for c in COORD_KEY]
     return F.struct(F.lit(cell).alias("cell"), labels[0].alias("startcell"), labels[1].alias("endcell"), *coords)
 
@@ -136,15 +136,16 @@ def window_route_counts(
 def rank_mixed_routes(counts: DataFrame, k: int) -> DataFrame:
     """Rank routes per window where each window ranks exact routes or cell routes.
 
-    A cell window's rows have null coordinates. Ordering by count, then the coordinates, then the
-    labels gives each kind its own tie rule.
+    A cell window's rows have null coordinates, an exact window's null labels. Ordering by count, then the
+    coordinates, then the labels gives each kind its own tie rule.
     """
     group = ["window_start", "window_end", "cell"]
     spec = Window.partitionBy(*group).orderBy(
         F.col("count").desc(), *[F.col(c).asc() for c in COORD_KEY], "startcell", "endcell"
     )
     ranked = counts.withColumn("rank", F.row_number().over(spec).cast("int")).where(F.col("rank") <= F.lit(k))
-    return ranked.select(*group, "rank", "startcell", "endcell", "count")
+    start, end = F.coalesce("startcell", pickup_label()), F.coalesce("endcell", dropoff_label())
+    return ranked.select(*group, "rank", start.alias("startcell"), end.alias("endcell"), "count")
 
 
 def report_requests_job(
