@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, taxis, validation
+from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, stands, taxis, validation
 from cabflow.operators.report import report_line
 from cabflow.operators.routes import route_counts as count_routes
 from cabflow.plans import flagship
@@ -259,6 +259,11 @@ def suspect_fares(spark: SparkSession, base: str) -> DataFrame:
     return taxis.suspect_fares(clean_grid_trips(spark, base))
 
 
+def taxi_stand_sites(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty taxi stands close to where passengers are picked up."""
+    return stands.taxi_stand_sites(clean_grid_trips(spark, base))
+
+
 def load_trip_store_job(spark: SparkSession, base: str) -> DataFrame:
     """Load the feed into a new trip store and return the store."""
     store = work_path(spark, "trip_store")
