@@ -8,7 +8,8 @@ Two texts that share over fifty words therefore have a paragraph in common.
 
 MinHash bands bring paragraphs together that may be alike, their full sets of word
 5-grams decide, and connected components cluster them. Of each cluster, the
-document with the smallest number keeps its paragraph.
+document with the smallest number keeps its paragraph. The other paragraphs are
+extended both ways, word by word, as far as any earlier document goes on alike.
 """
 
 from __future__ import annotations
@@ -24,16 +25,55 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.common import saved
 from cabflow.llm.components import components
-from cabflow.llm.similar import MIX, NGRAM, SHINGLES_PER_STEP, band_keys, ngrams, word_hashes
+from cabflow.llm.similar import MIX, NGRAM, band_keys, ngrams, word_hashes
 
 PARAGRAPH_WORDS = 20
 PICK_FROM = 31  # 20 + 31 = 51 words, the shortest repeat that is always found
 LONGEST_GAP = PICK_FROM - PARAGRAPH_WORDS  # between neighbouring paragraphs of one repeat
+# A repeat that goes on for more words than this beyond a paragraph has another paragraph there.
+REACH = PICK_FROM - 1
 # 3 bands of 3 rows: paragraphs of likeness 0.8 meet with a probability of 0.88, of 0.9 with 0.98, equal ones always.
 BANDS, ROWS = 3, 3
 KEYS = [f"key_{band}" for band in range(BANDS)]
 PLACE_BITS = np.uint64((1 << 28) - 1)
 WIDTH = PARAGRAPH_WORDS - NGRAM + 1
+BYTES_PER_STEP = 1_000_000
+
+BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+LETTERS = np.random.default_rng(20130314).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0x5851F42D4C957F2D
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2 to the 64th."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+def hashed_words(texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
+    """Lists of the hashes of each text's words, some texts at a time, with the place of the first one."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or offsets[-1] == offsets[0]:
+        return
+    data = np.frombuffer(texts.buffers()[2], np.uint8)
+    cuts = np.unique([0, *np.searchsorted(offsets, np.arange(offsets[0] + BYTES_PER_STEP, offsets[-1], BYTES_PER_STEP)), len(texts)])
+    longest = int(np.diff(offsets[cuts]).max())
+    up, down = powers(BASE, longest), powers(pow(BASE, -1, 1 << 64), longest)
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        part, edges = data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
+        if not len(part):
+            continue
+        blank, edge = BLANK[part], np.zeros(len(part) + 1, bool)
+        edge[edges] = True
+        first = np.flatnonzero(~blank & (np.append(True, blank[:-1]) | edge[:-1]))
+        last = np.flatnonzero(~blank & (np.append(blank[1:], True) | edge[1:])) + 1
+        sums = np.append(np.uint64(0), np.cumsum(LETTERS[part] * up[: len(part)], dtype=np.uint64))
+        hashes = (sums[last] - sums[first]) * down[first]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
+        hashes ^= hashes >> np.uint64(29)
+        yield int(begin), pa.ListArray.from_arrays(pa.array(np.searchsorted(first, edges).astype(np.int32)), pa.array(hashes.view(np.int64)))
 
 
 def paragraph_starts(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -54,22 +94,51 @@ def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each paragraph: hash of its wording, doc_id, first word, and a key for each band."""
     odd = np.random.default_rng(20130313).integers(0, 1 << 63, WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        sizes = np.cumsum(np.diff(batch.column(1).offsets.to_numpy()))
-        cuts = np.unique([0, *np.searchsorted(sizes, np.arange(SHINGLES_PER_STEP, sizes[-1] if len(sizes) else 0, SHINGLES_PER_STEP)), batch.num_rows])
-        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            shingles, counts = ngrams(batch.column(1).slice(begin, end - begin))
+        for begin, lists in hashed_words(batch.column(1)):
+            shingles, counts = ngrams(lists)
             starts = paragraph_starts(shingles, counts)
             if not len(starts):
                 continue
             sets = shingles[starts[:, None] + np.arange(WIDTH)]
-            keys = band_keys(sets.ravel(), np.full(len(starts), WIDTH), BANDS, ROWS)
+            keys = (band_keys(sets.ravel(), np.full(len(starts), WIDTH), BANDS, ROWS) >> 32).astype(np.int32)
             wording = ((sets * odd).sum(1, dtype=np.uint64) * MIX).view(np.int64)
             owner = np.searchsorted(np.cumsum(counts), starts, "right")
-            doc_id = batch.column(0).slice(begin, end - begin).to_numpy()[owner]
+            doc_id = batch.column(0).slice(begin, len(lists)).to_numpy()[owner]
             first = (starts - (np.cumsum(counts) - counts)[owner]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (wording, doc_id, first, *np.ascontiguousarray(keys.T))], names=["wording", "doc_id", "word", *KEYS])
 
 
+def word_rows(docs: DataFrame, places: DataFrame, sides: list[range]) -> DataFrame:
+    """The hashes of the words around places of documents, a row for each place and side.
+
+    ``places`` has label, doc_id and word; each side has the distances of its words from that word. Returns these columns, side and
+    words (four bytes each, zero outside the text).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, lists in hashed_words(batch.column("text")):
+                part = batch.slice(begin, len(lists))
+                wanted = part.column("wanted")
+                owner = np.repeat(np.arange(len(lists)), np.diff(wanted.offsets.to_numpy()))
+                label, word = (x.to_numpy() for x in wanted.flatten().flatten())
+                flat = (lists.values.to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                bounds = lists.offsets.to_numpy()
+                for side, steps in enumerate(sides):
+                    at = (bounds[owner] + word)[:, None] + np.array(steps)
+                    inside = (at >= bounds[owner][:, None]) & (at < bounds[owner + 1][:, None])
+                    found = np.where(inside, flat[np.where(inside, at, 0)], np.uint32(0))
+                    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(steps)), len(found), [None, pa.py_buffer(found.tobytes())]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(part.column("doc_id").to_numpy()[owner]), pa.array(word), pa.array(np.full(len(word), side, np.int32)), packed], names=["label", "doc_id", "word", "side", "words"])
+
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("label", "word")).alias("wanted"))
+    return docs.select("doc_id", "text").join(by_document, "doc_id").mapInArrow(run, "label long, doc_id long, word int, side int, words binary")
+
+
+def unpacked(column: pa.Array, width: int) -> np.ndarray:
+    """The word hashes of a column of ``word_rows``, a row for each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, width)
+
+
 def alike_wordings(hashed: DataFrame, likely: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of ``likely`` whose full 5-gram sets reach the threshold.
 
@@ -85,20 +154,73 @@ def alike_wordings(hashed: DataFrame, likely: DataFrame, threshold: float) -> Da
     return both.where(common >= threshold * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
 
 
+def common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words two rows have in common before they differ, and the part of those that go on alike."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, other = (unpacked(batch.column(c), REACH) for c in ("words", "first_words"))
+        reach = np.append((own != other) | (own == 0), np.ones((len(own), 1), bool), axis=1).argmax(1)
+        after = np.append(own, np.zeros((len(own), 1), np.uint32), axis=1)[np.arange(len(own)), reach].astype(np.uint64)
+        part = batch.column("part").to_numpy().view(np.uint64)
+        for x in (reach.astype(np.uint64), after):
+            part = (part ^ x) * MIX
+            part ^= part >> np.uint64(29)
+        columns = [pa.array(part.view(np.int64)), *(batch.column(c) for c in ("doc_id", "word", "side", "words", "first_doc_id")), pa.array(reach.astype(np.int32)), pa.array(after != 0)]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "word", "side", "words", "first_doc_id", "reach", "open"])
+
+
+def extensions(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """How far the text on each side of a paragraph goes on as in an earlier document with a paragraph of its cluster.
+
+    ``places`` has label (the cluster), doc_id and word. All rows of a cluster are compared with its first one. Those that leave it at the same
+    place with the same word may have more in common with each other, so they are compared again, until none are left.
+    """
+    sides = [range(-1, -REACH - 1, -1), range(PARAGRAPH_WORDS, PARAGRAPH_WORDS + REACH)]
+    rows = saved(word_rows(docs, places, sides).withColumn("part", F.xxhash64("label", "side")).select("part", "doc_id", "word", "side", "words"), "sides")
+    found = None
+    while True:
+        firsts = rows.groupBy("part").agg(F.min(F.struct("doc_id", "word", "words")).alias("f"), F.max("doc_id").alias("last")).where("last > f.doc_id")
+        pairs = rows.join(firsts, "part").where("doc_id != f.doc_id or word != f.word").select("part", "doc_id", "word", "side", "words", F.col("f.doc_id").alias("first_doc_id"), F.col("f.words").alias("first_words"))
+        compared = saved(pairs.mapInArrow(common_words, "part long, doc_id long, word int, side int, words binary, first_doc_id long, reach int, open boolean"), "compared")
+        reached = compared.where("reach > 0 and doc_id > first_doc_id").select("doc_id", "word", "side", "reach", "first_doc_id")
+        found = reached if found is None else found.unionAll(reached)
+        rows = compared.where("open").select("part", "doc_id", "word", "side", "words")
+        if rows.isEmpty():
+            return found
+
+
+def merged(pieces):
+    """Spans that cover all pieces, and the gaps between neighbouring paragraphs."""
+    spans = []
+    for begin, end in sorted((p["begin"], p["end"]) for p in pieces if p["paragraph"]):
+        if spans and spans[-1][1] + LONGEST_GAP >= begin:
+            spans[-1] = (spans[-1][0], end)
+        else:
+            spans.append((begin, end))
+    whole = []
+    for begin, end in sorted([*spans, *((p["begin"], p["end"]) for p in pieces if not p["paragraph"])]):
+        if whole and whole[-1][1] >= begin:
+            whole[-1] = (whole[-1][0], max(whole[-1][1], end))
+        else:
+            whole.append((begin, end))
+    return whole
+
+
 def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The passages that documents share with an earlier one.
 
     ``docs`` has doc_id (whole number, unique) and text; other columns are ignored. Returns a row for each document with such
     passages: doc_id, passages (arrays of begin, end: words from 0, end excluded; in order, never touching) and first_doc_ids, the documents
-    that keep them. Up to
+    that keep them. A passage goes from the first to the last word that the documents share. Up to
     LONGEST_GAP words between two repeated paragraphs count as repeated too; repeats within one document don't. Null texts and those of under twenty words have none.
     """
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-    fields = ["wording long", "doc_id long", "word int", *[f"{key} long" for key in KEYS]]
-    rows = saved(hashed.where(F.size("hashes") >= PARAGRAPH_WORDS).mapInArrow(paragraphs, ", ".join(fields)), "paragraphs")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    fields = ["wording long", "doc_id long", "word int", *[f"{key} int" for key in KEYS]]
+    rows = saved(docs.mapInArrow(paragraphs, ", ".join(fields)), "paragraphs")
     # One row for each wording, however often it occurs, with its first document and a place in it.
     wordings = saved(rows.groupBy("wording").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"), F.count("*").alias("n"), *[F.min(key).alias(key) for key in KEYS]), "wordings")
-
+    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
     bucket = Window.partitionBy("key").orderBy("wording")
     place = F.struct("wording", "doc_id", "word")
     met = wordings.select("wording", "doc_id", "word", F.explode(F.array(*KEYS)).alias("key")).withColumns({"before": F.lag(place).over(bucket), "first": F.first(place).over(bucket.rowsBetween(Window.unboundedPreceding, 0))})
@@ -109,13 +231,14 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     labelled = wordings.join(clusters, "wording", "left").where("n > 1 or component is not null").select("wording", "doc_id", F.coalesce("component", "wording").alias("cluster"))
     firsts = labelled.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"))
-    removed = rows.select("wording", "doc_id", "word").join(labelled.select("wording", "cluster").join(firsts, "cluster"), "wording").where("doc_id != first_doc_id")
-    merged = F.aggregate(
-        F.array_sort("words"),
-        F.array().cast("array<struct<begin:int,end:int>>"),
-        lambda spans, w: F.when((F.size(spans) > 0) & (F.get(spans, F.size(spans) - 1)["end"] + LONGEST_GAP >= w), F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(F.struct(F.get(spans, F.size(spans) - 1)["begin"].alias("begin"), (w + PARAGRAPH_WORDS).alias("end"))))).otherwise(F.concat(spans, F.array(F.struct(w.alias("begin"), (w + PARAGRAPH_WORDS).alias("end"))))),
-    )
-    return removed.groupBy("doc_id").agg(F.collect_set("word").alias("words"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids")).select("doc_id", merged.alias("passages"), "first_doc_ids")
+    members = saved(rows.select("wording", "doc_id", "word").join(labelled.select("wording", "cluster").join(firsts, "cluster"), "wording").select(F.col("cluster").alias("label"), "doc_id", "word", "first_doc_id"), "members")
+
+    def piece(begin: str, end: str, paragraph: bool):
+        return F.struct(F.expr(begin).alias("begin"), F.expr(end).alias("end"), F.lit(paragraph).alias("paragraph")).alias("piece")
+
+    removed = members.where("doc_id != first_doc_id").select("doc_id", piece("word", f"word + {PARAGRAPH_WORDS}", True), "first_doc_id")
+    around = extensions(docs, members.select("label", "doc_id", "word")).select("doc_id", piece(f"if(side = 0, word - reach, word + {PARAGRAPH_WORDS})", f"if(side = 0, word, word + {PARAGRAPH_WORDS} + reach)", False), "first_doc_id")
+    return removed.unionAll(around).groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids")).select("doc_id", F.udf(merged, "array<struct<begin:int,end:int>>")("pieces").alias("passages"), "first_doc_ids")
 
 
 def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:

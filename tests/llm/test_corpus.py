@@ -60,6 +60,21 @@ def test_repeated_passages_are_found_anywhere_and_cut(spark):
     assert len(after[1].split()) == 156 - (span.end - span.begin)
 
 
+def test_repeats_are_cut_from_their_first_to_their_last_word(spark):
+    shared = [prose(200 + k, 51) for k in range(20)]
+    longer = [prose(300 + k, 20) for k in range(20)]
+    texts = [f"{prose(400 + k, 40)} {s} {prose(500 + k, 40)}" for k, s in enumerate(shared)]
+    texts += [f"{prose(600 + k, 35)} {s} {longer[k]} {prose(700 + k, 35)}" for k, s in enumerate(shared)]
+    # These go on as the second document with their passage does, not as the first one.
+    texts += [f"{prose(800 + k, 30)} {s} {longer[k]} {prose(900 + k, 30)}" for k, s in enumerate(shared)]
+    rows = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(documents(spark, texts)).collect()}
+    assert sorted(rows) == list(range(20, 60))
+    for k, ((begin, end),) in rows.items():
+        first, last = (35, 86) if k < 40 else (30, 101)
+        # A paragraph that differs in its first or last word only is alike, and goes whole.
+        assert first - 1 <= begin <= first and last <= end <= last + 1
+
+
 def test_next_rows_across_ranges(spark, monkeypatch):
     monkeypatch.setattr("cabflow.llm.fingerprints.ROWS_PER_RANGE", 3)
     monkeypatch.setattr("cabflow.llm.fingerprints.FAN_OUT", 4)
