@@ -15,7 +15,8 @@ extended both ways, word by word, as far as any earlier document goes on alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.common import saved
 from cabflow.llm.components import components
-from cabflow.llm.similar import MIX, NGRAM, band_keys, ngrams, word_hashes
+from cabflow.llm.similar import MIX, NGRAM, band_keys, ngrams
 
 PARAGRAPH_WORDS = 20
 PICK_FROM = 31  # 20 + 31 = 51 words, the shortest repeat that is always found
@@ -37,7 +38,8 @@ BANDS, ROWS = 3, 3
 KEYS = [f"key_{band}" for band in range(BANDS)]
 PLACE_BITS = np.uint64((1 << 28) - 1)
 WIDTH = PARAGRAPH_WORDS - NGRAM + 1
-BYTES_PER_STEP = 1_000_000
+WORDINGS_PER_BLOCK = 1000
+BYTES_PER_STEP, PAIRS_PER_STEP = 1_000_000, 500_000
 
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LETTERS = np.random.default_rng(20130314).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,19 +141,74 @@ def unpacked(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, width)
 
 
-def alike_wordings(hashed: DataFrame, likely: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of ``likely`` whose full 5-gram sets reach the threshold.
+def alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that compares all wordings of each group by their full 5-gram sets and connects the alike ones.
 
-    ``likely`` has distinct pairs of wordings with a place of each (a_doc, a_word, b_doc, b_word).
+    Its rows (block, wording, words) come in the order of blocks.
     """
-    places = likely.select(F.explode(F.array(*[F.struct(F.col(x).alias("wording"), F.col(f"{x}_doc").alias("doc_id"), F.col(f"{x}_word").alias("word")) for x in "ab"])).alias("p")).select("p.*")
-    wanted = places.groupBy("wording").agg(F.min(F.struct("doc_id", "word")).alias("p")).select("wording", "p.*")
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("wording", "word")).alias("wanted"))
-    cut = hashed.join(by_document, "doc_id").select("hashes", F.explode("wanted").alias("w")).select("w.wording", F.slice("hashes", F.col("w.word") + 1, PARAGRAPH_WORDS).alias("words"))
-    sets = saved(cut.withColumn("grams", F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(WIDTH)), lambda k: F.xxhash64(F.slice("words", k, NGRAM))))).select("wording", "grams"), "grams")
-    both = likely.select("a", "b").join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    return both.where(common >= threshold * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
+    def connect(block: np.ndarray, wording: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        grams = np.zeros((len(words), WIDTH), np.uint64)
+        for k in range(NGRAM):
+            grams = (grams ^ words[:, k : k + WIDTH]) * MIX
+            grams ^= grams >> np.uint64(29)
+        grams.sort(axis=1)
+        fresh = np.concatenate([np.ones((len(grams), 1), bool), np.diff(grams, axis=1) != 0], axis=1)
+        size = fresh.sum(1)
+        marks = np.bitwise_or.reduce(np.uint64(1) << (grams >> np.uint64(58)), axis=1)
+        later = np.searchsorted(block, block, "right") - np.arange(len(block)) - 1
+        root = np.arange(len(block))
+        total = np.cumsum(later)
+        cuts = np.unique([0, *np.searchsorted(total, np.arange(PAIRS_PER_STEP, total[-1], PAIRS_PER_STEP)), len(block)])
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            many = later[begin:end]
+            a = np.repeat(np.arange(begin, end), many)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(many) - many, many)
+            # Sets that differ in more marks than they may differ in 5-grams can't be alike.
+            close = np.bitwise_count(marks[a] ^ marks[b]) <= (1 - threshold) / (1 + threshold) * (size[a] + size[b]) + 1e-9
+            a, b = a[close], b[close]
+            for k in range(0, len(a), 20_000):
+                x, y = a[k : k + 20_000], b[k : k + 20_000]
+                common = ((grams[x][:, :, None] == grams[y][:, None, :]).any(2) & fresh[x]).sum(1)
+                linked = common >= threshold * (size[x] + size[y] - common) - 1e-9
+                x, y = x[linked], y[linked]
+                while (root[x] != root[y]).any():
+                    low, high = np.minimum(root[x], root[y]), np.maximum(root[x], root[y])
+                    np.minimum.at(root, high, low)
+                    while (root[root] != root).any():
+                        root = root[root]
+        joined = np.flatnonzero(wording[root] != wording)
+        return pa.RecordBatch.from_arrays([pa.array(wording[joined]), pa.array(wording[root[joined]])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), unpacked(batch.column(2), PARAGRAPH_WORDS))
+                held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
+            if held is None:
+                return
+            whole = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1]))
+            if whole:
+                yield connect(*(x[:whole] for x in held))
+                held = tuple(x[whole:] for x in held)
+
+    return run
+
+
+def alike_wordings(docs: DataFrame, wordings: DataFrame, threshold: float) -> DataFrame:
+    """Edges (a, b) that connect all wordings that share a band key and whose full 5-gram sets reach the threshold."""
+    keys = F.array(*[F.shiftleft(F.lit(band).cast("long"), 32) + F.col(key) for band, key in enumerate(KEYS)])
+    bucket = wordings.select("wording", F.explode(keys).alias("key")).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    met = saved(bucket, "met")
+    places = wordings.join(met.select("wording").distinct(), "wording").select(F.col("wording").alias("label"), "doc_id", "word")
+    sets = word_rows(docs, places, [range(PARAGRAPH_WORDS)]).select(F.col("label").alias("wording"), "words")
+    # Large buckets are cut into blocks, and every two blocks are compared in a group of their own.
+    blocks = F.ceil(F.col("n") / WORDINGS_PER_BLOCK).cast("int")
+    dealt = met.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("wording"), F.col("blocks")).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    grouped = dealt.select("wording", F.xxhash64("key", F.least("own", "with"), F.greatest("own", "with")).alias("block"))
+    return grouped.join(sets, "wording").select("block", "wording", "words").repartition("block").sortWithinPartitions("block").mapInArrow(alike(threshold), "a long, b long")
 
 
 def common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,14 +277,7 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = saved(docs.mapInArrow(paragraphs, ", ".join(fields)), "paragraphs")
     # One row for each wording, however often it occurs, with its first document and a place in it.
     wordings = saved(rows.groupBy("wording").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"), F.count("*").alias("n"), *[F.min(key).alias(key) for key in KEYS]), "wordings")
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-    bucket = Window.partitionBy("key").orderBy("wording")
-    place = F.struct("wording", "doc_id", "word")
-    met = wordings.select("wording", "doc_id", "word", F.explode(F.array(*KEYS)).alias("key")).withColumns({"before": F.lag(place).over(bucket), "first": F.first(place).over(bucket.rowsBetween(Window.unboundedPreceding, 0))})
-    near = met.where("before is not null").select("wording", "doc_id", "word", F.explode(F.array_distinct(F.array("before", "first"))).alias("o")).select(
-        F.col("wording").alias("a"), F.col("doc_id").alias("a_doc"), F.col("word").alias("a_word"), F.col("o.wording").alias("b"), F.col("o.doc_id").alias("b_doc"), F.col("o.word").alias("b_word")
-    )
-    clusters = components(alike_wordings(hashed, saved(near.dropDuplicates(["a", "b"]), "near"), threshold)).withColumnRenamed("node", "wording")
+    clusters = components(alike_wordings(docs, wordings, threshold)).withColumnRenamed("node", "wording")
 
     labelled = wordings.join(clusters, "wording", "left").where("n > 1 or component is not null").select("wording", "doc_id", F.coalesce("component", "wording").alias("cluster"))
     firsts = labelled.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"))

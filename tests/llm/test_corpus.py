@@ -5,12 +5,13 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabflow.llm.components import components
 from cabflow.llm.fingerprints import fingerprint_with_edits, first_difference, with_next, with_tree
 from cabflow.llm.mixing import mix_sources
-from cabflow.llm.passages import repeated_passages, without_passages
+from cabflow.llm.passages import BANDS, alike_wordings, repeated_passages, without_passages
 from cabflow.llm.similar import similar_documents
 from cabflow.llm.warc import read_archives, write_archives
 from tests.llm.rows import ODD, SCHEMA, documents, prose
@@ -75,6 +76,15 @@ def test_repeats_are_cut_from_their_first_to_their_last_word(spark):
         assert first - 1 <= begin <= first and last <= end <= last + 1
 
 
+def test_all_alike_paragraphs_of_a_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr("cabflow.llm.passages.WORDINGS_PER_BLOCK", 3)
+    wordings = [prose(k // 2, 19).split() + [f"end{k}"] for k in range(40)]
+    docs = documents(spark, [" ".join(w) for w in wordings])
+    keys = {f"key_{band}": F.lit(0) for band in range(BANDS)}
+    places = spark.range(40).select(F.col("id").alias("wording"), F.col("id").alias("doc_id"), F.lit(0).alias("word")).withColumns(keys)
+    assert {tuple(sorted(r)) for r in alike_wordings(docs, places, 0.8).collect()} == {(k, k + 1) for k in range(0, 40, 2)}
+
+
 def test_next_rows_across_ranges(spark, monkeypatch):
     monkeypatch.setattr("cabflow.llm.fingerprints.ROWS_PER_RANGE", 3)
     monkeypatch.setattr("cabflow.llm.fingerprints.FAN_OUT", 4)
