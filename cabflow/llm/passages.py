@@ -33,8 +33,8 @@ PICK_FROM = 31  # 20 + 31 = 51 words, the shortest repeat that is always found
 LONGEST_GAP = PICK_FROM - PARAGRAPH_WORDS  # between neighbouring paragraphs of one repeat
 # A repeat that goes on for more words than this beyond a paragraph has another paragraph there.
 REACH = PICK_FROM - 1
-# 3 bands of 3 rows: paragraphs of likeness 0.8 meet with a probability of 0.88, of 0.9 with 0.98, equal ones always.
-BANDS, ROWS = 3, 3
+# 7 bands of 3 rows: paragraphs of likeness 0.8 meet with a probability of 0.993, equal ones always.
+BANDS, ROWS = 7, 3
 KEYS = [f"key_{band}" for band in range(BANDS)]
 PLACE_BITS = np.uint64((1 << 28) - 1)
 WIDTH = PARAGRAPH_WORDS - NGRAM + 1
