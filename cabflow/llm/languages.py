@@ -109,8 +109,8 @@ def best_paths(scores: np.ndarray, words: np.ndarray, switch_penalty: float) ->
 def fit_languages(docs: DataFrame, usable: Column, sample_rows: int = 4000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit letter statistics on at most ``sample_rows`` usable documents of known language.
 
-    The sample takes the same number of documents of each language, those with
-    the smallest hash of their text, so it doesn't depend on the order of rows.
+    The sample takes the same number of different texts of each language, those with
+    the smallest hash, so it doesn't depend on the order of rows.
     Raises a ValueError if no usable document has a language and a text.
     """
     known = docs.where(usable & F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("place"))
@@ -130,7 +130,9 @@ def fit_languages(docs: DataFrame, usable: Column, sample_rows: int = 4000, text
                     yield pa.RecordBatch.from_pandas(pd.DataFrame({"lang": language, "kind": kind, "key": keys.astype("int64"), "n": n.astype("int64")}), preserve_index=False)
 
     for language in languages:
-        sample = known.where(F.col("lang") == language).orderBy("place").limit(each)
+        texts = known.where(F.col("lang") == language)
+        last = texts.select("place").distinct().orderBy("place").limit(each).agg(F.max("place")).first()[0]
+        sample = texts.where(F.col("place") <= last).dropDuplicates(["place"])  # copies count once
         rows = sample.mapInArrow(count, "lang string, kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
         column = languages.index(language)
         for kind, table in (("triple", counts), ("script", scripts)):
