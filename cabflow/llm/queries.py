@@ -15,6 +15,7 @@ from cabflow.llm.mixing import mix_sources
 from cabflow.llm.passages import repeated_passages
 from cabflow.llm.pieces import encode_documents
 from cabflow.llm.quality import judge_quality
+from cabflow.llm.search import rank_documents
 from cabflow.llm.similar import similar_documents
 from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 from cabflow.llm.warc import read_archives, write_archives
@@ -100,3 +101,8 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents repeat from earlier documents."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by the terms they share."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
