@@ -31,6 +31,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_frequent(rows: DataFrame, found: DataFrame, keys: list[str], total: int, often: str = "n") -> DataFrame:
+    """Join rows to what was found for their keys, also where one key holds a large part of all rows.
+
+    Column ``often`` of ``found``, which isn't returned, counts the rows of each key, and ``total`` all rows or more. At most a thousand keys hold
+    over a thousandth of the rows. These are broadcast, so their rows needn't meet in one task; the others are joined by shuffling.
+    """
+    frequent = F.col(often) > total / 1000
+    heavy, light = F.broadcast(found.where(frequent).drop(often)), found.where(~frequent).drop(often)
+    rest = rows.join(F.broadcast(found.where(frequent).select(*keys).distinct()), keys, "left_anti")
+    return rows.join(heavy, keys).unionByName(rest.join(light, keys))
+
+
 def in_training_part(doc_id: Column) -> Column:
     """True for the four fifths of documents that models may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 != 0

@@ -17,6 +17,7 @@ from cabflow.llm.pieces import encode_documents
 from cabflow.llm.quality import judge_quality
 from cabflow.llm.search import rank_documents
 from cabflow.llm.similar import similar_documents
+from cabflow.llm.sketches import near_duplicates
 from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 from cabflow.llm.warc import read_archives, write_archives
 from cabflow.session import work_path
@@ -106,3 +107,9 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents closest to each benchmark item by the terms they share."""
     return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def drop_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, of which one document is kept."""
+    found = near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
