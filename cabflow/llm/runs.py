@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cabflow.llm.wordhash import BASE, mixed, powers, steps_of
+from cabflow.llm.wordhash import BASE, counted, mixed, powers, steps_of
 
 REPEATS = 4  # a run is at least so many periods long
 SHORTEST = 6  # and at least so many words
@@ -47,11 +47,6 @@ class Stretches:
         return known
 
 
-def counted(numbers: np.ndarray) -> np.ndarray:
-    """0 to n - 1 for each n, one after the other."""
-    return np.arange(numbers.sum()) - np.repeat(np.cumsum(numbers) - numbers, numbers)
-
-
 def runs_across(begin: np.ndarray, middle: np.ndarray, end: np.ndarray, pair: np.ndarray, stretches: Stretches) -> tuple[np.ndarray, ...]:
     """Runs within [begin, end) that hold the words on both sides of ``middle``: which range, start, end and period.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.common import join_frequent, saved
 from cabflow.llm.components import components
-from cabflow.llm.wordhash import CASELESS, MIX, hashed_words, mixed
+from cabflow.llm.wordhash import CASELESS, MIX, counted, hashed_words, mixed
 
 NGRAM = 3
 # 24 groups of 6 registers: sets of likeness 0.85 share a key with a probability of 0.99999.
@@ -29,7 +29,7 @@ LOWEST = -(1 << 15)
 # Estimates vary by 0.03 around a true likeness of 0.85, so pairs estimated under this one needn't be compared.
 MARGIN = 0.15
 PAIRS_PER_TASK = 2000
-SETS_PER_STEP = 200_000  # members of the sets that are compared or sketched at once
+WORDS_PER_BLOCK = 500_000
 
 
 def shingles(lists: pa.ListArray, ngram: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +170,53 @@ def compared(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return dealt.join(texts, "node").join(firsts, ["first", "task"]).select("first", "node", "text", "first_text").mapInArrow(alike(percent), "a long, b long")
 
 
+def all_alike(percent: int):
+    """A function that compares the texts of two blocks, or within one, unless their labels are equal already, and connects the alike ones."""
+    def run(group: pa.Table) -> pa.Table:
+        node, label, block = (group.column(c).to_numpy() for c in ("node", "label", "block"))
+        parts = [distinct(*shingles(lists)) for _, lists in hashed_words(group.column("text").combine_chunks(), letters=CASELESS)]
+        members, size = (np.concatenate(x) for x in zip(*parts, strict=True))
+        owner = np.repeat(np.arange(len(node)), size)
+        order = np.argsort(members, kind="stable")
+        opens = np.diff(members[order], prepend=~members[order][:1]) != 0
+        start = np.flatnonzero(opens)
+        many = np.diff(start, append=len(order))  # texts that hold each member
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(opens) - 1
+        holders, begin = owner[order], np.append(0, np.cumsum(size))
+        kinds, root = np.unique(label, return_inverse=True)
+        found = []
+        for k in range(len(node)):
+            if (root == root[k]).all():
+                continue
+            own = place[begin[k] : begin[k + 1]]
+            own = own[many[own] > 1]
+            common = np.bincount(holders[np.repeat(start[own], many[own]) + counted(many[own])], minlength=len(node))
+            linked = (100 * common >= percent * (size[k] + size - common)) & (common > 0) & (root != root[k])
+            if block.min() != block.max():
+                linked &= block != block[k]
+            for other in np.flatnonzero(linked):
+                if root[other] != root[k]:
+                    found.append((node[k], node[other]))
+                    root[root == root[other]] = root[k]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
+def compared_in_blocks(texts: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """Links between the texts of buckets (key, node, label, size) whose labels differ.
+
+    Texts connected by buckets form a group; groups are cut into blocks of about WORDS_PER_BLOCK, and tasks compare two blocks each.
+    """
+    nearby = components(buckets.join(buckets.groupBy("key").agg(F.min("node").alias("low")), "key").select(F.col("node").alias("a"), F.col("low").alias("b"))).withColumnRenamed("component", "group")
+    members = saved(nearby.join(buckets.select("node", "label", "size").distinct(), "node"), "open-texts")
+    blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / WORDS_PER_BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    own = join_frequent(members, blocks, ["group"], members.count()).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = own.join(texts, "node").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
+    return dealt.select("group", "low", "high", "node", "label", "block", "text").groupBy("group", "low", "high").applyInArrow(all_alike(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the documents that are linked by sets of word 3-grams with a Jaccard likeness of ``percent`` or more.
 
@@ -177,48 +224,31 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     links lead to, directly or through others. Case counts only beyond ASCII. A text of one or two words has these as its only member; null texts, and
     those without words, have none and no links.
 
-    In each round, some texts of each bucket (those that share a key) are compared with all others that
-    aren't in their component yet. They then leave the bucket, and buckets whose texts are all in one component are done. More texts are taken in every
-    round, so few rounds are needed, and texts of one large group are compared with few others each.
+    Texts that share a key are compared with the first of them, which connects most copies. Only where texts
+    that share a key are still apart after this, all of them are compared with each other.
     """
     sketched = saved(sketches(docs, key, text), "sketches")
     nodes = saved(sketched.where("size > 0").groupBy("same", "size").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"), F.any_value("registers").alias("registers"), F.any_value("keys").alias("keys")), "sets")
     documents, sets = sketched.count(), nodes.count()
-    size_of = nodes.select("node", "size", "registers")
-    buckets = nodes.select("node", F.explode("keys").alias("key"))
-    links = labels = texts = None
-    taken = 1
-    while True:
-        if labels is None:
-            labelled = buckets.withColumn("label", F.col("node"))
-        else:
-            labelled = buckets.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
-        # Buckets with texts of several components, and how many texts these hold.
-        open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high").select("key", "n", F.col("n").alias("many"))
-        labelled = saved(join_frequent(labelled, open_keys, ["key"], GROUPS * sets), "open-buckets")
-        if labelled.isEmpty():
-            break
-        if texts is None:
-            texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-            texts = saved(texts.join(labelled.select("node").distinct(), "node"), "bucket-texts")
-
-        part = F.pmod(F.xxhash64("node", F.lit(taken)), F.lit(taken))
-        firsts = saved(labelled.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "label")).alias("f"), F.max("many").alias("n")).select("key", "n", F.col("f.node").alias("first"), F.col("f.label").alias("first_label")), "firsts")
-        pairs = saved(join_frequent(labelled, firsts, ["key"], GROUPS * sets).where("label != first_label").select("first", "node").distinct(), "pairs")
-        first_sizes = size_of.select(F.col("node").alias("first"), F.col("size").alias("first_size"), F.col("registers").alias("first_registers")).join(pairs.groupBy("first").agg(F.count("*").alias("n")), "first")
-        with_sizes = join_frequent(pairs, first_sizes, ["first"], pairs.count()).join(size_of, "node")
-        likely = saved(with_sizes.mapInArrow(possible(percent / 100), "first long, node long"), "likely-pairs")
-        new = saved(compared(texts, likely, percent), "links")
-        if not new.isEmpty():
-            links = new if links is None else links.unionAll(new)
-            labels = saved(components(links), "labels")
-        buckets = labelled.select("key", "node").join(firsts.select("key", F.col("first").alias("node")), ["key", "node"], "left_anti")
-        taken *= 4
-
-    named = nodes.select("same", "size", "node", "n")
-    if labels is not None:
-        named = named.join(labels.withColumnRenamed("component", "component_id"), "node", "left").select("same", "size", F.coalesce("component_id", "node").alias("component_id"), "n")
-    else:
-        named = named.withColumnRenamed("node", "component_id")
+
+    keys = nodes.select("node", "size", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    buckets = saved(join_frequent(keys, shared, ["key"], GROUPS * sets), "buckets")
+    texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    texts = saved(texts.join(buckets.select("node").distinct(), "node"), "bucket-texts")
+
+    pairs = saved(buckets.where("node != first").select("first", "node").distinct(), "pairs")
+    firsts = nodes.select(F.col("node").alias("first"), F.col("size").alias("first_size"), F.col("registers").alias("first_registers")).join(pairs.groupBy("first").agg(F.count("*").alias("n")), "first")
+    with_sizes = join_frequent(pairs, firsts, ["first"], pairs.count()).join(nodes.select("node", "size", "registers"), "node")
+    likely = saved(with_sizes.mapInArrow(possible(percent / 100), "first long, node long"), "likely-pairs")
+    links = saved(compared(texts, likely, percent), "links")
+    labels = saved(components(links), "labels")
+
+    labelled = buckets.join(labels, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("label"))
+    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high").select("key", "n")
+    more = compared_in_blocks(texts, saved(join_frequent(labelled, apart, ["key"], GROUPS * sets), "open-buckets"), percent)
+    labels = components(links.unionAll(more)).withColumnRenamed("component", "component_id")
+
+    named = saved(nodes.select("same", "size", "node", "n").join(labels, "node", "left").select("same", "size", F.coalesce("component_id", "node").alias("component_id"), "n"), "named")
     worded = join_frequent(sketched.where("size > 0").select("doc_id", "same", "size"), named, ["same", "size"], documents)
     return worded.select("doc_id", "size", "component_id").unionAll(sketched.where("size = 0").select("doc_id", "size", "doc_id"))

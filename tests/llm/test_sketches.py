@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from cabflow.llm.sketches import PER_GROUP, REGISTERS, likeness_slope, merged, near_duplicates, sketch
 from tests.llm.rows import ODD, documents, prose
@@ -21,7 +22,9 @@ def plain(texts, percent=85):
     return [(k, len(s), g) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
-def test_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("words", [500_000, 3_000])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, words):
+    monkeypatch.setattr("cabflow.llm.sketches.WORDS_PER_BLOCK", words)
     pick = random.Random(3)
     bases = [prose(k, 90) for k in range(6)]
     texts = [*bases, bases[0].upper(), bases[1].replace(" ", "\n  ")]
