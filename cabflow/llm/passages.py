@@ -6,10 +6,10 @@ paragraphs of twenty words that begin where its wording says so. Every run of
 ``PICK_FROM`` word 5-grams begins a paragraph at the one with the smallest hash.
 Two texts that share over fifty words therefore have a paragraph in common.
 
-MinHash bands bring paragraphs together that may be alike, their full sets of word
+MinHash bands bring paragraphs of different documents together that may be alike, their full sets of word
 5-grams decide, and connected components cluster them. Of each cluster, the
-document with the smallest number keeps its paragraph. The other paragraphs are
-extended both ways, word by word, as far as any earlier document goes on alike.
+document with the smallest number keeps its paragraph. The words between two removed paragraphs, and
+those before and after them, are removed as far as an earlier document has the same ones there.
 """
 
 from __future__ import annotations
@@ -24,58 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import saved
+from cabflow.llm.common import join_frequent, saved
 from cabflow.llm.components import components
-from cabflow.llm.similar import MIX, NGRAM, band_keys, ngrams
+from cabflow.llm.similar import NGRAM, band_keys, ngrams
+from cabflow.llm.wordhash import BASE, MIX, hashed_words, mixed, powers
 
 PARAGRAPH_WORDS = 20
 PICK_FROM = 31  # 20 + 31 = 51 words, the shortest repeat that is always found
-LONGEST_GAP = PICK_FROM - PARAGRAPH_WORDS  # between neighbouring paragraphs of one repeat
 # A repeat that goes on for more words than this beyond a paragraph has another paragraph there.
 REACH = PICK_FROM - 1
-# 7 bands of 3 rows: paragraphs of likeness 0.8 meet with a probability of 0.993, equal ones always.
-BANDS, ROWS = 7, 3
-KEYS = [f"key_{band}" for band in range(BANDS)]
-PLACE_BITS = np.uint64((1 << 28) - 1)
 WIDTH = PARAGRAPH_WORDS - NGRAM + 1
+# Two sets of sixteen 5-grams that reach a likeness of 0.8 without being equal have fifteen in common. They
+# meet in one of 3 bands of 4 rows with a probability of 0.94, equal ones always.
+BANDS, ROWS = 3, 4
+PLACE_BITS = np.uint64((1 << 28) - 1)
 WORDINGS_PER_BLOCK = 1000
-BYTES_PER_STEP, PAIRS_PER_STEP = 1_000_000, 500_000
-
-BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-LETTERS = np.random.default_rng(20130314).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = 0x5851F42D4C957F2D
-
-
-def powers(base: int, count: int) -> np.ndarray:
-    """1, base, base squared and so on, modulo 2 to the 64th."""
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
-    """Lists of the hashes of each text's words, some texts at a time, with the place of the first one."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return
-    data = np.frombuffer(texts.buffers()[2], np.uint8)
-    cuts = np.unique([0, *np.searchsorted(offsets, np.arange(offsets[0] + BYTES_PER_STEP, offsets[-1], BYTES_PER_STEP)), len(texts)])
-    longest = int(np.diff(offsets[cuts]).max())
-    up, down = powers(BASE, longest), powers(pow(BASE, -1, 1 << 64), longest)
-    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-        part, edges = data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
-        if not len(part):
-            continue
-        blank, edge = BLANK[part], np.zeros(len(part) + 1, bool)
-        edge[edges] = True
-        first = np.flatnonzero(~blank & (np.append(True, blank[:-1]) | edge[:-1]))
-        last = np.flatnonzero(~blank & (np.append(blank[1:], True) | edge[1:])) + 1
-        sums = np.append(np.uint64(0), np.cumsum(LETTERS[part] * up[: len(part)], dtype=np.uint64))
-        hashes = (sums[last] - sums[first]) * down[first]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
-        hashes ^= hashes >> np.uint64(29)
-        yield int(begin), pa.ListArray.from_arrays(pa.array(np.searchsorted(first, edges).astype(np.int32)), pa.array(hashes.view(np.int64)))
+DESCRIBED = "doc_id long, word int, wording long, words binary, stretch long, next_word int, keys array<long>, before long, n_before int, after long, n_after int"
+PAIRS_PER_STEP = 500_000
 
 
 def paragraph_starts(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -93,8 +58,7 @@ def paragraph_starts(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each paragraph: hash of its wording, doc_id, first word, and a key for each band."""
-    odd = np.random.default_rng(20130313).integers(0, 1 << 63, WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
+    """A row for each paragraph: doc_id, first word, and a key for each band."""
     for batch in batches:
         for begin, lists in hashed_words(batch.column(1)):
             shingles, counts = ngrams(lists)
@@ -102,43 +66,79 @@ def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(starts):
                 continue
             sets = shingles[starts[:, None] + np.arange(WIDTH)]
-            keys = (band_keys(sets.ravel(), np.full(len(starts), WIDTH), BANDS, ROWS) >> 32).astype(np.int32)
-            wording = ((sets * odd).sum(1, dtype=np.uint64) * MIX).view(np.int64)
+            keys = band_keys(sets.ravel(), np.full(len(starts), WIDTH), BANDS, ROWS)
             owner = np.searchsorted(np.cumsum(counts), starts, "right")
             doc_id = batch.column(0).slice(begin, len(lists)).to_numpy()[owner]
             first = (starts - (np.cumsum(counts) - counts)[owner]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (wording, doc_id, first, *np.ascontiguousarray(keys.T))], names=["wording", "doc_id", "word", *KEYS])
+            offsets = pa.array(np.arange(len(starts) + 1, dtype=np.int32) * BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(first), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], names=["doc_id", "word", "keys"])
 
 
-def word_rows(docs: DataFrame, places: DataFrame, sides: list[range]) -> DataFrame:
-    """The hashes of the words around places of documents, a row for each place and side.
+def wanted_words(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For the texts of a batch, some at a time: doc_ids, hashes of all words, where each text begins and ends in them, the text of each wanted place, and the wanted places' columns."""
+    for begin, lists in hashed_words(batch.column("text")):
+        part = batch.slice(begin, len(lists))
+        wanted = part.column("wanted")
+        owner = np.repeat(np.arange(len(lists)), np.diff(wanted.offsets.to_numpy()))
+        yield part.column("doc_id").to_numpy()[owner], lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy().astype(np.int64), owner, [x.to_numpy() for x in wanted.flatten().flatten()]
 
-    ``places`` has label, doc_id and word; each side has the distances of its words from that word. Returns these columns, side and
-    words (four bytes each, zero outside the text).
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, lists in hashed_words(batch.column("text")):
-                part = batch.slice(begin, len(lists))
-                wanted = part.column("wanted")
-                owner = np.repeat(np.arange(len(lists)), np.diff(wanted.offsets.to_numpy()))
-                label, word = (x.to_numpy() for x in wanted.flatten().flatten())
-                flat = (lists.values.to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                bounds = lists.offsets.to_numpy()
-                for side, steps in enumerate(sides):
-                    at = (bounds[owner] + word)[:, None] + np.array(steps)
-                    inside = (at >= bounds[owner][:, None]) & (at < bounds[owner + 1][:, None])
-                    found = np.where(inside, flat[np.where(inside, at, 0)], np.uint32(0))
-                    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(steps)), len(found), [None, pa.py_buffer(found.tobytes())]).cast(pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(part.column("doc_id").to_numpy()[owner]), pa.array(word), pa.array(np.full(len(word), side, np.int32)), packed], names=["label", "doc_id", "word", "side", "words"])
-
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("label", "word")).alias("wanted"))
-    return docs.select("doc_id", "text").join(by_document, "doc_id").mapInArrow(run, "label long, doc_id long, word int, side int, words binary")
-
-
-def unpacked(column: pa.Array, width: int) -> np.ndarray:
-    """The word hashes of a column of ``word_rows``, a row for each."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, width)
+
+def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Describe wanted paragraphs: a hash of the wording, the words' hashes in four bytes each, the stretch up to
+    the end of the next wanted one, the band keys, and the REACH words before and after it with their number."""
+    for batch in batches:
+        for doc_id, flat, bounds, owner, (word,) in wanted_words(batch):
+            if not len(word):
+                continue
+            sums = np.append(np.uint64(0), np.cumsum(flat * powers(BASE, len(flat)), dtype=np.uint64))
+            down = powers(pow(BASE, -1, 1 << 64), len(flat))
+            at = bounds[owner] + word
+            after = np.append(at[1:], at[-1])
+            near = (np.append(owner[1:], -1) == owner) & (after - at <= PICK_FROM)
+            wording, stretch = (mixed((sums[end + PARAGRAPH_WORDS] - sums[at]) * down[at]).view(np.int64) for end in (at, after))
+            words = flat[at[:, None] + np.arange(PARAGRAPH_WORDS)]
+            keys = band_keys(word_sets(words).ravel(), np.full(len(words), WIDTH), BANDS, ROWS)
+            words = (words >> np.uint64(32)).astype(np.uint32)
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PARAGRAPH_WORDS), len(words), [None, pa.py_buffer(words.tobytes())]).cast(pa.binary())
+            sides = []
+            for begin, end in ((np.maximum(at - REACH, bounds[owner]), at), (at + PARAGRAPH_WORDS, np.minimum(at + PARAGRAPH_WORDS + REACH, bounds[owner + 1]))):
+                context = mixed((sums[end] - sums[begin]) * down[np.minimum(begin, len(flat) - 1)] + (end - begin).astype(np.uint64))
+                sides += [pa.array(context.view(np.int64)), pa.array((end - begin).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id), pa.array(word), pa.array(wording), packed, pa.array(stretch, mask=~near), pa.array((word + after - at).astype(np.int32), mask=~near), pa.ListArray.from_arrays(pa.array(np.arange(len(word) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel())), *sides],
+                names=["doc_id", "word", "wording", "words", "stretch", "next_word", "keys", "before", "n_before", "after", "n_after"],
+            )
+
+
+def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the first word beyond a paragraph on one side, the first two, and so on, each with the paragraph's cluster and side."""
+    for batch in batches:
+        for doc_id, flat, bounds, owner, (word, side, cluster) in wanted_words(batch):
+            at = bounds[owner] + word
+            room = np.where(side > 0, bounds[owner + 1] - at - PARAGRAPH_WORDS, word)
+            size = np.minimum(room, REACH)
+            hashes = np.zeros((len(word), REACH), np.uint64)
+            held = mixed(cluster.view(np.uint64) + side.astype(np.uint64) * MIX)
+            for step in range(REACH):
+                place = np.where(side > 0, at + PARAGRAPH_WORDS + step, at - 1 - step)
+                held = mixed(held * MIX + flat[np.clip(place, 0, len(flat) - 1)])
+                hashes[:, step] = held
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(hashes[np.arange(REACH) < size[:, None]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(word), pa.array(side), lists], names=["doc_id", "word", "side", "beyond"])
+
+
+def word_sets(words: np.ndarray) -> np.ndarray:
+    """Hashes of the 5-grams of paragraphs, a row for each."""
+    grams = np.zeros((len(words), WIDTH), np.uint64)
+    for k in range(NGRAM):
+        grams = (grams ^ words[:, k : k + WIDTH]) * MIX
+        grams ^= grams >> np.uint64(29)
+    return grams
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    """The word hashes of a column of ``described``, a row for each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PARAGRAPH_WORDS)
 
 
 def alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -147,10 +147,7 @@ def alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     Its rows (block, wording, words) come in the order of blocks.
     """
     def connect(block: np.ndarray, wording: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-        grams = np.zeros((len(words), WIDTH), np.uint64)
-        for k in range(NGRAM):
-            grams = (grams ^ words[:, k : k + WIDTH]) * MIX
-            grams ^= grams >> np.uint64(29)
+        grams = word_sets(words)
         grams.sort(axis=1)
         fresh = np.concatenate([np.ones((len(grams), 1), bool), np.diff(grams, axis=1) != 0], axis=1)
         size = fresh.sum(1)
@@ -185,7 +182,7 @@ def alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             if batch is not None:
                 if not batch.num_rows:
                     continue
-                rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), unpacked(batch.column(2), PARAGRAPH_WORDS))
+                rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), unpacked(batch.column(2)))
                 held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
             if held is None:
                 return
@@ -197,71 +194,45 @@ def alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def alike_wordings(docs: DataFrame, wordings: DataFrame, threshold: float) -> DataFrame:
-    """Edges (a, b) that connect all wordings that share a band key and whose full 5-gram sets reach the threshold."""
-    keys = F.array(*[F.shiftleft(F.lit(band).cast("long"), 32) + F.col(key) for band, key in enumerate(KEYS)])
-    bucket = wordings.select("wording", F.explode(keys).alias("key")).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-    met = saved(bucket, "met")
-    places = wordings.join(met.select("wording").distinct(), "wording").select(F.col("wording").alias("label"), "doc_id", "word")
-    sets = word_rows(docs, places, [range(PARAGRAPH_WORDS)]).select(F.col("label").alias("wording"), "words")
+def alike_wordings(wordings: DataFrame, threshold: float) -> DataFrame:
+    """Edges (a, b) that connect all wordings that share a band key and whose full 5-gram sets reach the threshold.
+
+    ``wordings`` has wording, words and keys.
+    """
+    keys = saved(wordings.select("wording", F.explode("keys").alias("key")), "keys")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").withColumn("many", F.col("n"))
+    met = join_frequent(keys, shared, ["key"], keys.count())
     # Large buckets are cut into blocks, and every two blocks are compared in a group of their own.
-    blocks = F.ceil(F.col("n") / WORDINGS_PER_BLOCK).cast("int")
+    blocks = F.ceil(F.col("many") / WORDINGS_PER_BLOCK).cast("int")
     dealt = met.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("wording"), F.col("blocks")).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     grouped = dealt.select("wording", F.xxhash64("key", F.least("own", "with"), F.greatest("own", "with")).alias("block"))
-    return grouped.join(sets, "wording").select("block", "wording", "words").repartition("block").sortWithinPartitions("block").mapInArrow(alike(threshold), "a long, b long")
+    return grouped.join(wordings.select("wording", "words"), "wording").select("block", "wording", "words").repartition("block").sortWithinPartitions("block").mapInArrow(alike(threshold), "a long, b long")
 
 
-def common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words two rows have in common before they differ, and the part of those that go on alike."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        own, other = (unpacked(batch.column(c), REACH) for c in ("words", "first_words"))
-        reach = np.append((own != other) | (own == 0), np.ones((len(own), 1), bool), axis=1).argmax(1)
-        after = np.append(own, np.zeros((len(own), 1), np.uint32), axis=1)[np.arange(len(own)), reach].astype(np.uint64)
-        part = batch.column("part").to_numpy().view(np.uint64)
-        for x in (reach.astype(np.uint64), after):
-            part = (part ^ x) * MIX
-            part ^= part >> np.uint64(29)
-        columns = [pa.array(part.view(np.int64)), *(batch.column(c) for c in ("doc_id", "word", "side", "words", "first_doc_id")), pa.array(reach.astype(np.int32)), pa.array(after != 0)]
-        yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "word", "side", "words", "first_doc_id", "reach", "open"])
-
-
-def extensions(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """How far the text on each side of a paragraph goes on as in an earlier document with a paragraph of its cluster.
-
-    ``places`` has label (the cluster), doc_id and word. All rows of a cluster are compared with its first one. Those that leave it at the same
-    place with the same word may have more in common with each other, so they are compared again, until none are left.
+def with_wanted(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """The texts of documents with wanted places, which come in order."""
+    wanted = places.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(*columns))).alias("wanted"))
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
+
+def extensions(docs: DataFrame, members: DataFrame, ends: DataFrame, total: int) -> DataFrame:
+    """How many words beyond each end an earlier document with a paragraph of its cluster has as well.
+
+    ``members`` has cluster, doc_id, word, side (1 after the paragraph and 0 before), context and room: a hash of the words on that side and their number. ``ends`` are some
+    of its rows. Returns doc_id, word, side and reach. Only the first document with each context is looked at word by word.
     """
-    sides = [range(-1, -REACH - 1, -1), range(PARAGRAPH_WORDS, PARAGRAPH_WORDS + REACH)]
-    rows = saved(word_rows(docs, places, sides).withColumn("part", F.xxhash64("label", "side")).select("part", "doc_id", "word", "side", "words"), "sides")
-    found = None
-    while True:
-        firsts = rows.groupBy("part").agg(F.min(F.struct("doc_id", "word", "words")).alias("f"), F.max("doc_id").alias("last")).where("last > f.doc_id")
-        pairs = rows.join(firsts, "part").where("doc_id != f.doc_id or word != f.word").select("part", "doc_id", "word", "side", "words", F.col("f.doc_id").alias("first_doc_id"), F.col("f.words").alias("first_words"))
-        compared = saved(pairs.mapInArrow(common_words, "part long, doc_id long, word int, side int, words binary, first_doc_id long, reach int, open boolean"), "compared")
-        reached = compared.where("reach > 0 and doc_id > first_doc_id").select("doc_id", "word", "side", "reach", "first_doc_id")
-        found = reached if found is None else found.unionAll(reached)
-        rows = compared.where("open").select("part", "doc_id", "word", "side", "words")
-        if rows.isEmpty():
-            return found
-
-
-def merged(pieces):
-    """Spans that cover all pieces, and the gaps between neighbouring paragraphs."""
-    spans = []
-    for begin, end in sorted((p["begin"], p["end"]) for p in pieces if p["paragraph"]):
-        if spans and spans[-1][1] + LONGEST_GAP >= begin:
-            spans[-1] = (spans[-1][0], end)
-        else:
-            spans.append((begin, end))
-    whole = []
-    for begin, end in sorted([*spans, *((p["begin"], p["end"]) for p in pieces if not p["paragraph"])]):
-        if whole and whole[-1][1] >= begin:
-            whole[-1] = (whole[-1][0], max(whole[-1][1], end))
-        else:
-            whole.append((begin, end))
-    return whole
+    place = ["cluster", "side"]
+    contexts = saved(members.groupBy(*place, "context").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")), "contexts")
+    placed = saved(join_frequent(ends, contexts, [*place, "context"], total), "placed-ends")
+    known = placed.where("doc_id > first.doc_id and room > 0").select("doc_id", "word", "side", F.col("room").alias("reach"))
+    asked = placed.where("doc_id = first.doc_id and room > 0").select(*place, "doc_id", "word")
+
+    compared = contexts.select(*place, "first.doc_id", "first.word").join(asked.select(*place).distinct(), place, "left_semi").unionAll(asked)
+    around = saved(with_wanted(docs, compared, "word", "side", "cluster").mapInArrow(surroundings, "doc_id long, word int, side int, beyond array<long>"), "surroundings")
+    each = around.select("doc_id", "word", "side", F.posexplode("beyond").alias("reach", "part"))
+    repeated = each.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").drop("last")
+    found = join_frequent(each, repeated, ["part"], total * REACH).where("doc_id > first").groupBy("doc_id", "word", "side").agg((F.max("reach") + 1).alias("reach"))
+    return known.unionAll(found.join(asked.select("doc_id", "word", "side").distinct(), ["doc_id", "word", "side"], "left_semi"))
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -269,26 +240,43 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``docs`` has doc_id (whole number, unique) and text; other columns are ignored. Returns a row for each document with such
     passages: doc_id, passages (arrays of begin, end: words from 0, end excluded; in order, never touching) and first_doc_ids, the documents
-    that keep them. A passage goes from the first to the last word that the documents share. Up to
-    LONGEST_GAP words between two repeated paragraphs count as repeated too; repeats within one document don't. Null texts and those of under twenty words have none.
+    that keep their paragraphs. A passage goes from the first to the last word that the documents share; words that no earlier document has there
+    stay, but for the first or last word of a paragraph that is alike without being equal. Repeats within one document don't count. Null texts and those of under twenty words have none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    fields = ["wording long", "doc_id long", "word int", *[f"{key} int" for key in KEYS]]
-    rows = saved(docs.mapInArrow(paragraphs, ", ".join(fields)), "paragraphs")
-    # One row for each wording, however often it occurs, with its first document and a place in it.
-    wordings = saved(rows.groupBy("wording").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"), F.count("*").alias("n"), *[F.min(key).alias(key) for key in KEYS]), "wordings")
-    clusters = components(alike_wordings(docs, wordings, threshold)).withColumnRenamed("node", "wording")
-
-    labelled = wordings.join(clusters, "wording", "left").where("n > 1 or component is not null").select("wording", "doc_id", F.coalesce("component", "wording").alias("cluster"))
-    firsts = labelled.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"))
-    members = saved(rows.select("wording", "doc_id", "word").join(labelled.select("wording", "cluster").join(firsts, "cluster"), "wording").select(F.col("cluster").alias("label"), "doc_id", "word", "first_doc_id"), "members")
-
-    def piece(begin: str, end: str, paragraph: bool):
-        return F.struct(F.expr(begin).alias("begin"), F.expr(end).alias("end"), F.lit(paragraph).alias("paragraph")).alias("piece")
-
-    removed = members.where("doc_id != first_doc_id").select("doc_id", piece("word", f"word + {PARAGRAPH_WORDS}", True), "first_doc_id")
-    around = extensions(docs, members.select("label", "doc_id", "word")).select("doc_id", piece(f"if(side = 0, word - reach, word + {PARAGRAPH_WORDS})", f"if(side = 0, word, word + {PARAGRAPH_WORDS} + reach)", False), "first_doc_id")
-    return removed.unionAll(around).groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids")).select("doc_id", F.udf(merged, "array<struct<begin:int,end:int>>")("pieces").alias("passages"), "first_doc_ids")
+    rows = saved(docs.mapInArrow(paragraphs, "doc_id long, word int, keys array<long>"), "paragraphs")
+    keyed = rows.select("doc_id", "word", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").select("key", "n")
+    places = saved(join_frequent(keyed, shared, ["key"], BANDS * rows.count()).select("doc_id", "word").distinct(), "shared-places")
+    found = saved(with_wanted(docs, places, "word").mapInArrow(described, DESCRIBED), "shared-paragraphs")
+    total = found.count()
+
+    wordings = saved(found.groupBy("wording").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.any_value("words").alias("words"), F.any_value("keys").alias("keys")), "wordings")
+    clusters = saved(components(alike_wordings(wordings, threshold)).select(F.col("node").alias("wording"), "component"), "clusters")
+    labelled = wordings.join(clusters, "wording", "left").select("wording", "first", "last", "n", F.coalesce("component", "wording").alias("cluster"))
+    keepers = labelled.groupBy("cluster").agg(F.min("first").alias("first_doc_id"), F.max("last").alias("last")).where("first_doc_id < last").drop("last")
+    members = saved(join_frequent(found.drop("words", "keys", "stretch", "next_word"), labelled.select("wording", "n", "cluster").join(keepers, "cluster"), ["wording"], total).drop("wording"), "members")
+    removed = members.where("doc_id != first_doc_id")
+
+    stretches = found.where("stretch is not null").select("doc_id", "word", "next_word", "stretch")
+    again = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").drop("last")
+    joined = saved(join_frequent(stretches, again, ["stretch"], total).where("doc_id > first").select("doc_id", "word", "next_word"), "stretches")
+    sided = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(name).alias("context"), F.col(f"n_{name}").alias("room")) for side, name in enumerate(("before", "after"))]))
+    sides = members.select("cluster", "doc_id", "word", "first_doc_id", sided.alias("s")).select("cluster", "doc_id", "word", "first_doc_id", "s.*")
+    continued = joined.selectExpr("doc_id", "inline(array(struct(word, 1 as side), struct(next_word as word, 0 as side)))")
+    ends = sides.where("doc_id != first_doc_id").join(continued, ["doc_id", "word", "side"], "left_anti")
+
+    spans = [
+        removed.selectExpr("doc_id", "word as begin", f"word + {PARAGRAPH_WORDS} as end"),
+        joined.selectExpr("doc_id", "word as begin", f"next_word + {PARAGRAPH_WORDS} as end"),
+        extensions(docs, sides.drop("first_doc_id"), ends.drop("first_doc_id"), 2 * total).selectExpr("doc_id", f"if(side = 0, word - reach, word + {PARAGRAPH_WORDS}) as begin", f"if(side = 0, word, word + {PARAGRAPH_WORDS} + reach) as end"),
+    ]
+    in_order = Window.partitionBy("doc_id").orderBy("begin", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans[0].unionAll(spans[1]).unionAll(spans[2]).withColumn("opens", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int"))
+    merged = opened.withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "passage").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    passages = merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("passages"))
+    return passages.join(removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids")), "doc_id")
 
 
 def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -307,5 +295,6 @@ def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
 
         return pd.Series([one(t, s) for t, s in zip(texts, passages, strict=True)], dtype=object)
 
-    spans = found.select(F.col("doc_id").alias("_doc"), F.col("passages").alias("_passages"))
-    return docs.join(spans, docs["doc_id"] == F.col("_doc"), "left").withColumn("text", cut("text", "_passages")).drop("_doc", "_passages")
+    rows = docs.select("doc_id", F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))  # so that no column name clashes
+    columns = [cut("row.text", "passages").alias("text") if name == "text" else F.col(f"row.`{name}`").alias(name) for name in docs.columns]
+    return rows.join(found.select("doc_id", "passages"), "doc_id", "left").select(*columns)

@@ -11,7 +11,7 @@ import corpus_pipeline
 from cabflow.llm.components import components
 from cabflow.llm.fingerprints import fingerprint_with_edits, first_difference, with_next, with_tree
 from cabflow.llm.mixing import mix_sources
-from cabflow.llm.passages import BANDS, alike_wordings, repeated_passages, without_passages
+from cabflow.llm.passages import DESCRIBED, alike_wordings, described, repeated_passages, without_passages
 from cabflow.llm.similar import similar_documents
 from cabflow.llm.warc import read_archives, write_archives
 from tests.llm.rows import ODD, SCHEMA, documents, prose
@@ -79,10 +79,21 @@ def test_repeats_are_cut_from_their_first_to_their_last_word(spark):
 def test_all_alike_paragraphs_of_a_bucket_are_compared(spark, monkeypatch):
     monkeypatch.setattr("cabflow.llm.passages.WORDINGS_PER_BLOCK", 3)
     wordings = [prose(k // 2, 19).split() + [f"end{k}"] for k in range(40)]
-    docs = documents(spark, [" ".join(w) for w in wordings])
-    keys = {f"key_{band}": F.lit(0) for band in range(BANDS)}
-    places = spark.range(40).select(F.col("id").alias("wording"), F.col("id").alias("doc_id"), F.lit(0).alias("word")).withColumns(keys)
-    assert {tuple(sorted(r)) for r in alike_wordings(docs, places, 0.8).collect()} == {(k, k + 1) for k in range(0, 40, 2)}
+    docs = documents(spark, [" ".join(w) for w in wordings]).withColumn("wanted", F.array(F.struct(F.lit(0).alias("word"))))
+    found = docs.select("doc_id", "text", "wanted").mapInArrow(described, DESCRIBED)
+    met = found.select(F.col("doc_id").alias("wording"), "words", F.array(F.lit(0).cast("long")).alias("keys"))
+    assert {tuple(sorted(r)) for r in alike_wordings(met, 0.8).collect()} == {(k, k + 1) for k in range(0, 40, 2)}
+
+
+def test_new_words_between_two_repeats_stay(spark):
+    first, second = prose(1, 60), prose(2, 60)
+    texts = [f"{first} {prose(3, 4)} {second}", f"{prose(4, 9)} {first} five words of its own {second}", f"{first} {second}"]
+    docs = documents(spark, texts).selectExpr("*", "1 as _doc", "2 as _passages", "3 as passages", "4 as row")
+    found = repeated_passages(docs)
+    after = {r.doc_id: r.text.split() for r in without_passages(docs, found).collect()}
+    assert after == {0: texts[0].split(), 1: [*prose(4, 9).split(), *"five words of its own".split()], 2: []}
+    assert without_passages(docs, found).columns == docs.columns
+    assert repeated_passages(docs.limit(0)).count() == 0
 
 
 def test_next_rows_across_ranges(spark, monkeypatch):
