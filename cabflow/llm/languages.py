@@ -16,9 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.llm.common import saved
+
 # First code points of Unicode script ranges, in order, with each range's script.
 SCRIPT_RANGES = [
     (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
@@ -34,6 +36,7 @@ RANGE_SCRIPT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPT_RANGES])
 TABLE_BITS = 17  # letters in threes are hashed into so many bits
 WRONG_SCRIPT = -1000.0
 BATCH_CHARS = 2_000_000
+SAMPLE_TASKS = 8  # each counts letters in a table of its own
 LETTER = np.array([chr(c).isalpha() for c in range(0x30000)])
 
 
@@ -110,14 +113,17 @@ def fit_languages(docs: DataFrame, usable: Column, sample_rows: int = 4000, text
     """Fit letter statistics on at most ``sample_rows`` usable documents of known language.
 
     The sample takes the same number of different texts of each language, those with
-    the smallest hash, so it doesn't depend on the order of rows.
-    Raises a ValueError if no usable document has a language and a text.
+    the smallest hash, so it depends neither on the order of rows nor on copies.
+    Without a usable document that has a language and a text, the model knows no language.
     """
     known = docs.where(usable & F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("place"))
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    if not languages:
-        raise ValueError("no document to learn a language from")
-    each = max(1, sample_rows // len(languages))
+    places = saved(known.select("lang", "place").distinct(), "language-places")
+    languages = sorted(r["lang"] for r in places.select("lang").distinct().collect())
+    each = max(1, sample_rows // max(1, len(languages)))
+    first = places.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))).where(F.col("rank") <= each)
+    last = first.groupBy("lang").agg(F.max("place").alias("last"))  # a row for each language
+    drawn = known.join(F.broadcast(last), "lang").where("place <= last").dropDuplicates(["lang", "place"])
+    sample = saved(drawn.select("lang", "text"), "language-sample").coalesce(SAMPLE_TASKS)
     counts = np.zeros((1 << TABLE_BITS, len(languages)))
     scripts = np.zeros((len(SCRIPT_NAMES), len(languages)))
 
@@ -129,15 +135,9 @@ def fit_languages(docs: DataFrame, usable: Column, sample_rows: int = 4000, text
                     keys, n = np.unique(values, return_counts=True)
                     yield pa.RecordBatch.from_pandas(pd.DataFrame({"lang": language, "kind": kind, "key": keys.astype("int64"), "n": n.astype("int64")}), preserve_index=False)
 
-    for language in languages:
-        texts = known.where(F.col("lang") == language)
-        last = texts.select("place").distinct().orderBy("place").limit(each).agg(F.max("place")).first()[0]
-        sample = texts.where(F.col("place") <= last).dropDuplicates(["place"])  # copies count once
-        rows = sample.mapInArrow(count, "lang string, kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
-        column = languages.index(language)
-        for kind, table in (("triple", counts), ("script", scripts)):
-            part = rows[rows["kind"] == kind]
-            table[part["key"], column] = part["n"]
+    found = sample.mapInArrow(count, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).toPandas()
+    for (language, kind), part in found.groupby(["lang", "kind"]):
+        (counts if kind == "triple" else scripts)[part["key"], languages.index(language)] = part["n"]
     smooth = counts + 0.1
     used = scripts > 0.02 * np.maximum(scripts.sum(0), 1)
     used |= ~used.any(1, keepdims=True)  # a script that no language uses rules none out
@@ -150,11 +150,14 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     Returns ``key``, ``lang_pred``, ``score`` (the share of letters in words of
     that language, 0 to 1) and ``spans``: arrays of (language, number of words), in
     the order of the text. A null text, or one without a letter, is ``und`` with
-    score 0 and no spans. Ties go to the language whose name sorts first.
+    score 0 and no spans; so is every text if the model knows no language. Ties go to the language whose name sorts first.
     Each row is labelled by itself and in full; repeated rows give repeated results.
     """
     languages = np.array(model.languages, object)
     kind = dict(docs.dtypes)[key]
+    spans = "array<struct<lang: string, words: int>>"
+    if not len(languages):
+        return docs.select(key, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,4 +179,4 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
                     names=[key, "lang_pred", "score", "spans"],
                 )
 
-    return docs.select(key, text).mapInArrow(label, f"{key} {kind}, lang_pred string, score double, spans array<struct<lang: string, words: int>>")
+    return docs.select(key, text).mapInArrow(label, f"{key} {kind}, lang_pred string, score double, spans {spans}")
