@@ -100,12 +100,17 @@ def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = band_keys(word_sets(words).ravel(), np.full(len(words), WIDTH), BANDS, ROWS)
             words = (words >> np.uint64(32)).astype(np.uint32)
             packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PARAGRAPH_WORDS), len(words), [None, pa.py_buffer(words.tobytes())]).cast(pa.binary())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(word) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
+            # One of equal wordings is described in full, the others by its hash.
+            once = np.full(len(word), -1)
+            once[np.unique(wording, return_index=True)[1]] = 0
+            once = pa.array(np.where(once == 0, np.arange(len(word)), 0), mask=once < 0)
             sides = []
             for begin, end in ((np.maximum(at - REACH, bounds[owner]), at), (at + PARAGRAPH_WORDS, np.minimum(at + PARAGRAPH_WORDS + REACH, bounds[owner + 1]))):
                 context = mixed((sums[end] - sums[begin]) * down[np.minimum(begin, len(flat) - 1)] + (end - begin).astype(np.uint64))
                 sides += [pa.array(context.view(np.int64)), pa.array((end - begin).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id), pa.array(word), pa.array(wording), packed, pa.array(stretch, mask=~near), pa.array((word + after - at).astype(np.int32), mask=~near), pa.ListArray.from_arrays(pa.array(np.arange(len(word) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel())), *sides],
+                [pa.array(doc_id), pa.array(word), pa.array(wording), packed.take(once), pa.array(stretch, mask=~near), pa.array((word + after - at).astype(np.int32), mask=~near), lists.take(once), *sides],
                 names=["doc_id", "word", "wording", "words", "stretch", "next_word", "keys", "before", "n_before", "after", "n_after"],
             )
 
@@ -227,7 +232,8 @@ def extensions(docs: DataFrame, members: DataFrame, ends: DataFrame, total: int)
     known = placed.where("doc_id > first.doc_id and room > 0").select("doc_id", "word", "side", F.col("room").alias("reach"))
     asked = placed.where("doc_id = first.doc_id and room > 0").select(*place, "doc_id", "word")
 
-    compared = contexts.select(*place, "first.doc_id", "first.word").join(asked.select(*place).distinct(), place, "left_semi").unionAll(asked)
+    sizes = contexts.groupBy(*place).agg(F.count("*").alias("n")).join(asked.select(*place).distinct(), place)
+    compared = join_frequent(contexts.select(*place, "first"), sizes, place, total).select(*place, "first.doc_id", "first.word").unionAll(asked)
     around = saved(with_wanted(docs, compared, "word", "side", "cluster").mapInArrow(surroundings, "doc_id long, word int, side int, beyond array<long>"), "surroundings")
     each = around.select("doc_id", "word", "side", F.posexplode("beyond").alias("reach", "part"))
     repeated = each.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").drop("last")
@@ -251,7 +257,7 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     found = saved(with_wanted(docs, places, "word").mapInArrow(described, DESCRIBED), "shared-paragraphs")
     total = found.count()
 
-    wordings = saved(found.groupBy("wording").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.any_value("words").alias("words"), F.any_value("keys").alias("keys")), "wordings")
+    wordings = saved(found.groupBy("wording").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.any_value("words", True).alias("words"), F.any_value("keys", True).alias("keys")), "wordings")
     clusters = saved(components(alike_wordings(wordings, threshold)).select(F.col("node").alias("wording"), "component"), "clusters")
     labelled = wordings.join(clusters, "wording", "left").select("wording", "first", "last", "n", F.coalesce("component", "wording").alias("cluster"))
     keepers = labelled.groupBy("cluster").agg(F.min("first").alias("first_doc_id"), F.max("last").alias("last")).where("first_doc_id < last").drop("last")
