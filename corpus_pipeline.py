@@ -20,13 +20,14 @@ from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that score under 0.5 for toxicity."""
+    """Keep the documents that score under 0.5 for toxicity. Null and empty texts stay, and so do all columns, whatever their names."""
     model = fit_toxicity(docs, table(spark, folder, "labels"), in_training_part(F.col("doc_id")))
-    return score_toxicity(docs, model).where("toxic_score < 0.5").drop("toxic_score", "toxic_sentences")
+    rows = docs.select("doc_id", "text", F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))
+    return score_toxicity(rows, model).where("toxic_score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of similar ones."""
+    """Keep one document, that with the smallest doc_id, of each group of similar ones. Texts without words have no group and stay."""
     others = similar_documents(docs).where("group_id != doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")
 
@@ -37,10 +38,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents, so that the sources have their target shares."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """Repeat or leave out documents, so that the sources have their target shares.
+
+    Empty and null texts have no words to take, so they are left out. All columns stay, whatever their names.
+    """
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("unused")).drop("unused")
+    return docs.join(copies, "doc_id").select(*[docs[f"`{name}`"] for name in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
