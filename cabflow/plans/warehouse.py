@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import cleaning, grid as grid_ops, lateness, requests, sketches, stands, taxis, validation
+from cabflow.operators import cleaning, fares, grid as grid_ops, lateness, requests, sketches, stands, taxis, validation
 from cabflow.operators.report import report_line
 from cabflow.operators.routes import route_counts as count_routes
 from cabflow.plans import flagship
@@ -264,6 +264,11 @@ def taxi_stand_sites(spark: SparkSession, base: str) -> DataFrame:
     return stands.taxi_stand_sites(clean_grid_trips(spark, base))
 
 
+def fare_quote_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Learn fares from all but the last six hours, save the model, and quote the trips of these hours."""
+    return fares.quote_latest_fares(clean_grid_trips(spark, base), work_path(spark, "fare_model"))
+
+
 def load_trip_store_job(spark: SparkSession, base: str) -> DataFrame:
     """Load the feed into a new trip store and return the store."""
     store = work_path(spark, "trip_store")
