@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Common short notices, as authors put them into texts.
+# Common notices, as authors put them into texts, and the standard headers and first sentences of licence texts. Names
+# before a colon are those of licences.
 NOTICES = {
     "MIT": "Released under the MIT License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -35,10 +36,18 @@ NOTICES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC0-1.0": "Released under CC0 1.0.",
     "all-rights-reserved": "All rights reserved.",
+    "MIT: heading": "MIT License",
+    "MIT: text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "BSD: text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "GPL-2.0: header": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "GPL-3.0: header": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "LGPL-3.0: header": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "AGPL-3.0: header": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
 }
-CUES = r"(?i)licen[sc]e|copyright|copyleft|rights\s+reserved|released\s+under|public\s+domain|subject\s+to\s+the\s+terms"
-# A block is a sentence; a full stop inside a number such as 4.0 doesn't end it.
-BLOCK = re.compile(r"(?:[^.\n]|\.(?=\w))+\.?")
+CUES = r"(?i)licen[sc]e|copyright|copyleft|rights\s+reserved|released\s+under|public\s+domain|subject\s+to\s+the\s+terms|permission\s+is\s+hereby\s+granted|redistribution\s+and\s+use"
+# A block is a sentence, also one wrapped over several lines. A full stop inside a number such as 4.0 doesn't end it.
+END = re.compile(r"\.(?!\w)|\n[ \t\r]*\n")
+REACH = 600  # characters of a block on each side of its cue; notices are shorter
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 # Words that may be missing or added without changing which licence is meant.
 LOOSE = set("a an the this that is are of to and or in on by with for work works text document content file software under terms license licensed licence licenced released distributed available published version copyright c see details".split())
@@ -47,7 +56,7 @@ LOOSE = set("a an the this that is are of to and or in on by with for work works
 @dataclass(frozen=True)
 class Match:
     licence: str
-    saved: float  # share of the block's compressed size that the template saves
+    saved: float  # bytes that the template saves, as a share of its own compressed size
     added: list[str]
     missing: list[str]
 
@@ -57,16 +66,18 @@ class NoticeFinder:
         self.least_saved = least_saved
         self.words = {name: WORD.findall(text.lower()) for name, text in notices.items()}
         self.plain = zstandard.ZstdCompressor(level=3, write_checksum=False, write_content_size=False)
+        empty = len(self.plain.compress(b""))
+        self.sizes = {name: len(self.plain.compress(text.encode())) - empty for name, text in notices.items()}
         self.primed = {
             name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_checksum=False, write_content_size=False, write_dict_id=False)
             for name, text in notices.items()
         }
 
     def match(self, block: str) -> Match | None:
-        """The template that saves most and whose wording agrees; None if there is none."""
+        """The template that saves most of its own size and whose wording agrees; None if there is none."""
         body = block.strip().encode()
         alone = len(self.plain.compress(body))
-        ranked = sorted(((1 - len(tool.compress(body)) / alone, name) for name, tool in self.primed.items()), key=lambda x: (-x[0], x[1]))
+        ranked = sorted((((alone - len(tool.compress(body))) / self.sizes[name], name) for name, tool in self.primed.items()), key=lambda x: (-x[0], x[1]))
         own = WORD.findall(block.lower())
         for share, name in ranked:
             if share < self.least_saved:
@@ -75,8 +86,8 @@ class NoticeFinder:
             missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in self.words[name][a:b]]
             added = [w for kind, _, _, a, b in steps if kind != "equal" for w in own[a:b]]
             inside = [w for kind, a, _, c, d in steps if kind in ("replace", "insert") and 0 < a < len(self.words[name]) for w in own[c:d]]
-            if LOOSE.issuperset(missing) and LOOSE.issuperset(inside):
-                return Match(name, share, added, missing)
+            if LOOSE.issuperset(missing) and LOOSE.issuperset(inside) and 2 * len(missing) < len(self.words[name]):
+                return Match(name.split(":")[0], share, added, missing)
         return None
 
 
@@ -85,7 +96,8 @@ def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, least_save
 
     ``docs`` has doc_id and text; other columns are ignored. Returns doc_id, licence, begin and end (code points), notice (the block's
     text), saved, and the words added to and missing from the template. Texts without a notice, null and
-    empty ones have no row; repeated notices have one each. Candidate blocks are the sentences with a word that licences use.
+    empty ones have no row; repeated notices have one each. Candidate blocks are the sentences with a word that licences use; of several notices in one
+    sentence, the best match counts. Only the licences of ``notices`` are known.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder, cue = NoticeFinder(notices, least_saved), re.compile(CUES)
@@ -97,15 +109,22 @@ def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, least_save
                 for hint in cue.finditer(text):
                     if hint.start() < done:
                         continue
-                    begin = max(text.rfind(end, 0, hint.start()) + len(end) if end in text[: hint.start()] else 0 for end in ("\n", ". "))
-                    block = BLOCK.match(text, begin)
-                    done = block.end()
-                    if block.group() not in known:
-                        if len(known) > 100_000:
-                            known.clear()
-                        known[block.group()] = finder.match(block.group())
-                    if found := known[block.group()]:
-                        rows.append((doc_id, found.licence, block.start(), block.end(), block.group(), found.saved, found.added, found.missing))
+                    begin = max(hint.start() - REACH, done, 0)
+                    begin = max([begin, *(end.end() for end in END.finditer(text, begin, hint.start()))])
+                    stop = END.search(text, hint.end(), hint.end() + REACH)
+                    done = stop.end() if stop else min(hint.end() + REACH, len(text))
+                    # A notice may also stand on a line of its own within a long block.
+                    line = max(begin, text.rfind("\n", begin, hint.start()) + 1), text.find("\n", hint.end(), done) % (done + 1)
+                    for first, last in ((begin, done), line):
+                        first += len(text[first:last]) - len(text[first:last].lstrip())
+                        block = text[first:last].rstrip()
+                        if block not in known:
+                            if len(known) > 100_000:
+                                known.clear()
+                            known[block] = finder.match(block)
+                        if found := known[block]:
+                            rows.append((doc_id, found.licence, first, first + len(block), block, found.saved, found.added, found.missing))
+                            break
             yield pd.DataFrame(rows, columns=["doc_id", "licence", "begin", "end", "notice", "saved", "added", "missing"])
 
     kind = dict(docs.dtypes)["doc_id"]

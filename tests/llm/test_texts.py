@@ -96,3 +96,22 @@ def test_licence_notices_with_small_changes(spark):
     rows = find_licences(documents(spark, texts)).orderBy("doc_id", "begin").collect()
     assert [(r.doc_id, r.licence) for r in rows] == [(0, "MIT"), (1, "Apache-2.0"), (2, "CC-BY-NC-4.0"), (3, "CC-BY-4.0"), (4, "GPL-3.0"), (4, "all-rights-reserved")]
     assert all(texts[r.doc_id][r.begin : r.end] == r.notice for r in rows)
+
+
+def test_real_licence_texts_and_headers_are_known(spark):
+    texts = [
+        "MIT License\n\nCopyright (c) 2020 Some Body\n",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use it.",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. more",
+        "This work is licensed under the GNU General\nPublic License, version 2.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        f"{prose(1, 10)} released under the MIT License.",
+        # None of these is a notice of a known licence.
+        "Redistribution and use of old chairs is our trade.",
+        "You can redistribute it under the terms of your own license.",
+        f"{prose(2, 30_000)} license {prose(3, 30_000)}",
+    ]
+    rows = find_licences(documents(spark, texts)).orderBy("doc_id", "begin").collect()
+    assert [(r.doc_id, r.licence) for r in rows] == [(0, "MIT"), (1, "MIT"), (2, "GPL-3.0"), (3, "BSD"), (4, "GPL-2.0"), (5, "Apache-2.0"), (6, "MIT")]
+    assert find_licences(documents(spark, texts).limit(0)).count() == 0
