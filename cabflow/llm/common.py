@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.session import work_path
+from cabflow.session import session_conf, work_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Deletes the shuffle files of a job as soon as it ends. Otherwise they stay until the driver collects its garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,11 +25,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     This cuts the lineage, so that later jobs neither repeat the work nor
-    depend on an executor that may be lost.
+    depend on an executor that may be lost. The shuffle files behind the table are deleted.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    with session_conf(spark, FREE_SHUFFLES):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
