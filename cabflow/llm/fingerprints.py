@@ -1,10 +1,10 @@
-"""Fingerprint documents with Merkle trees over their paragraphs and sections.
+"""Fingerprint documents with Merkle trees over their phrases, paragraphs and sections.
 
-A paragraph is a line, a section a run of paragraphs, and the root the whole
-text. Each node's digest covers the digests below it: equal roots mean equal
+A phrase is a few words, a paragraph a line, a section a run of paragraphs, and
+the root the whole text. Phrases and sections end where the wording says so, so
+an edit changes only those around it. Each node's digest covers the digests below it: equal roots mean equal
 texts, and where two roots differ, following the differing branches leads to the
-edited paragraphs. Below the paragraphs, phrases have short hashes, by which
-two fingerprints can be likened to each other.
+edited paragraphs. The share of phrases in common tells how alike two texts are.
 """
 
 from __future__ import annotations
@@ -12,47 +12,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARAGRAPHS_PER_SECTION = 8
-PHRASE_ENDS = r"[.,;:!?|\n]+"
+# Four to sixteen words, up to the first that ends in punctuation or has five letters; words of over twenty letters count as several.
+WORD = r"\s*+\S{1,20}+"
+PHRASE = rf"(?:{WORD}){{4,16}}?(?<=[.,;:!?|]|\s\S{{5}})(?!\S)|(?:{WORD}){{1,16}}|\s++"
+SECTION_ENDS_BELOW = "2"  # a paragraph whose digest begins with 0 or 1 ends a section: one in eight
+COUNT_BITS = 5
 ROWS_PER_RANGE = 4000
 MOST_RANGES = 1 << 16
 FAN_OUT = 256
 
 
+def phrase_marks(digests: Column) -> Column:
+    """32-bit marks without repeats that stand for the phrases and their numbers.
+
+    The last bits are a level: a phrase has a mark of level 0 for its first occurrence, of 1 for the second,
+    of 2 for the third and fourth, of 3 for the fifth to eighth, and so on.
+    """
+    def levelled(mark: Column, place: Column) -> Column:
+        level = F.when(~F.get("_marks", place - 1).eqNullSafe(mark), 0)
+        for k in range(1, 31):
+            level = level.when(~F.get("_marks", place - (1 << k)).eqNullSafe(mark), k)
+        return mark.bitwiseOR(level.otherwise(31))
+
+    return F.array_distinct(F.transform(digests, levelled))
+
+
 def with_tree(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: struct(root, sections, paragraphs, phrases) of a text column.
 
-    Digests are SHA-256 in hexadecimal, phrases 32-bit hashes without repeats.
+    Digests are SHA-256 in hexadecimal. Sections are structs of begin, end (paragraphs from 0, end excluded) and digest; phrases are marks as in ``phrase_marks``.
     Null counts as an empty text, which has one empty paragraph and no phrase.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    paragraphs = F.transform(F.split(body, "\n"), lambda line: F.sha2(line, 256))
-    size = F.size("_paragraphs")
-    begins = F.sequence(F.lit(1), size, F.lit(PARAGRAPHS_PER_SECTION))
-    sections = F.transform(begins, lambda k: F.sha2(F.array_join(F.slice("_paragraphs", k, PARAGRAPHS_PER_SECTION), ""), 256))
-    phrases = F.array_distinct(F.transform(F.array_remove(F.transform(F.split(body, PHRASE_ENDS), lambda x: F.trim(x)), ""), lambda x: F.hash(x)))
+    leaves = F.transform(F.split(body, "\n"), lambda line: F.transform(F.regexp_extract_all(line, F.lit(PHRASE), F.lit(0)), lambda phrase: F.sha2(phrase, 256)))
+    marks = F.sort_array(F.transform(F.flatten("_leaves"), lambda digest: F.shiftleft(F.hash(digest), COUNT_BITS)))
+    ends = F.filter(F.sequence(F.lit(1), F.size("_paragraphs")), lambda k: (F.get("_paragraphs", k - 1) < SECTION_ENDS_BELOW) | (k == F.size("_paragraphs")))
+
+    def section(end: Column, place: Column) -> Column:
+        begin = F.coalesce(F.get("_ends", place - 1), F.lit(0))
+        return F.struct(begin.alias("begin"), end.alias("end"), F.sha2(F.array_join(F.slice("_paragraphs", begin + 1, end - begin), ""), 256).alias("digest"))
+
     return (
-        docs.withColumn("_paragraphs", paragraphs)
-        .withColumn("_sections", sections)
-        .withColumn(name, F.struct(F.sha2(F.array_join("_sections", ""), 256).alias("root"), F.col("_sections").alias("sections"), F.col("_paragraphs").alias("paragraphs"), phrases.alias("phrases")))
-        .drop("_paragraphs", "_sections")
+        docs.withColumn("_leaves", leaves)
+        .withColumns({"_marks": marks, "_paragraphs": F.transform("_leaves", lambda line: F.sha2(F.array_join(line, ""), 256))})
+        .withColumn("_ends", ends)
+        .withColumn("_sections", F.transform("_ends", section))
+        .withColumn(name, F.struct(F.sha2(F.array_join("_sections.digest", ""), 256).alias("root"), F.col("_sections").alias("sections"), F.col("_paragraphs").alias("paragraphs"), phrase_marks(F.col("_marks")).alias("phrases")))
+        .drop("_leaves", "_marks", "_paragraphs", "_ends", "_sections")
     )
 
 
 def likeness(root: Column, phrases: Column, other_root: Column, other_phrases: Column) -> Column:
-    """1 for equal roots, else the share of phrases in common (0 to 1), twice the common ones over all."""
-    common, both = F.size(F.array_intersect(phrases, other_phrases)), F.size(phrases) + F.size(other_phrases)
-    return F.when(root == other_root, 1.0).when(both == 0, 0.0).otherwise(2.0 * common / both)
+    """1 for equal roots, else the share of phrases in common (0 to 1), twice the common ones over all. A phrase counts as often as it occurs, rounded up to a power of two."""
+    def number(marks: Column) -> Column:
+        level = lambda mark: mark.bitwiseAND((1 << COUNT_BITS) - 1)
+        return F.aggregate(marks, F.lit(0.0), lambda total, mark: total + F.when(level(mark) == 0, 1.0).otherwise(F.pow(F.lit(2.0), level(mark) - 1)))
 
+    both = number(phrases) + number(other_phrases)
+    return F.when(root == other_root, 1.0).when(both == 0, 0.0).otherwise(2.0 * number(F.array_intersect(phrases, other_phrases)) / both)
 
-def first_difference(tree: Column, other: Column) -> Column:
-    """Number (from 0) of the first paragraph that differs, found through the first section that does; null if none."""
-    def first(a: Column, b: Column) -> Column:
-        return F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
 
-    before = (first(tree["sections"], other["sections"]) - 1) * PARAGRAPHS_PER_SECTION
-    rest = [F.slice(x["paragraphs"], (before + 1).cast("int"), PARAGRAPHS_PER_SECTION) for x in (tree, other)]
-    return F.when(tree["root"] != other["root"], before + first(*rest) - 1)
+def differences(tree: Column, other: Column) -> Column:
+    """Numbers (from 0) of the paragraphs of ``tree`` that the other text doesn't have, looked for only in sections that differ."""
+    changed = F.filter(tree["sections"], lambda s: ~F.array_contains(other["sections"]["digest"], s["digest"]))
+    inside = lambda s: F.filter(F.sequence(s["begin"], s["end"] - 1), lambda k: ~F.array_contains(other["paragraphs"], F.get(tree["paragraphs"], k)))
+    return F.when(tree["root"] == other["root"], F.array().cast("array<int>")).otherwise(F.flatten(F.transform(changed, inside)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabflow.llm.components import components
-from cabflow.llm.fingerprints import fingerprint_with_edits, first_difference, with_next, with_tree
+from cabflow.llm.fingerprints import differences, fingerprint_with_edits, likeness, with_next, with_tree
 from cabflow.llm.mixing import mix_sources
 from cabflow.llm.passages import DESCRIBED, alike_wordings, described, repeated_passages, without_passages
 from cabflow.llm.similar import similar_documents
@@ -116,11 +116,30 @@ def test_edited_texts_and_their_fingerprints(spark):
     assert fingerprint_with_edits(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_trees_locate_an_edited_paragraph(spark):
-    lines = [prose(k, 6) for k in range(30)]
-    rows = spark.createDataFrame([("\n".join(lines), "\n".join([*lines[:19], "new", *lines[20:]])), ("same", "same")], "a string, b string")
-    both = with_tree(with_tree(rows, "a", "x"), "b", "y")
-    assert [r[0] for r in both.select(first_difference(both["x"], both["y"])).collect()] == [19, None]
+def trees(spark, pairs):
+    rows = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, a string, b string")
+    return with_tree(with_tree(rows, "a", "x"), "b", "y").orderBy("k")
+
+
+def test_trees_locate_edited_paragraphs(spark):
+    lines = [prose(k, 6) for k in range(60)]
+    edited = ["new at the top", *lines[:19], "new", *lines[20:40], *lines[41:]]
+    both = trees(spark, [("\n".join(edited), "\n".join(lines)), ("same", "same"), (None, ""), ("a\n", "a")])
+    rows = both.select(differences(both["x"], both["y"]).alias("new"), "x", "y").collect()
+    assert [r.new for r in rows] == [[0, 20], [], [], [1]]
+    assert [r.x.root == r.y.root for r in rows] == [False, True, True, False]
+    # Each edit changes the section that it is in, or joins or parts two.
+    old, new = ({s.digest for s in tree.sections} for tree in (rows[0].y, rows[0].x))
+    assert len(old - new) <= 4 < len(old & new) + 4
+
+
+def test_likeness_is_near_the_unchanged_share(spark):
+    unlike = prose(2, 300)
+    texts = [prose(1, 300), "q " * 900, "tie tie tie " * 100, "x" * 9000, "\n".join(prose(k, 9) for k in range(40)), ", ".join(prose(k, 3) for k in range(99))]
+    both = trees(spark, [(t, t[: len(t) * 2 // 3] + unlike[: len(t) // 3]) for t in texts] + [(texts[0], unlike), (texts[0], texts[0]), ("", "a"), (None, None)])
+    got = [r[0] for r in both.select(likeness(both["x"]["root"], both["x"]["phrases"], both["y"]["root"], both["y"]["phrases"])).collect()]
+    assert all(0.45 <= x < 0.95 for x in got[: len(texts)]), got
+    assert got[len(texts) :] == [0, 1, 0, 1]
 
 
 @pytest.mark.parametrize("group", [7, 50_000])
