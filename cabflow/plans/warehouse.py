@@ -22,6 +22,7 @@ from cabflow.plans import flagship
 from cabflow.plans.jobs import append_report_history as append_history
 from cabflow.session import work_path
 from cabflow.sources import reports as report_io
+from cabflow.sources import route_totals
 from cabflow.sources import tables
 from cabflow.sources import trip_store
 from cabflow.sources import trips as trip_io
@@ -276,6 +277,14 @@ def load_trip_store_job(spark: SparkSession, base: str) -> DataFrame:
     return trip_store.read_trip_store(spark, store)
 
 
+def keep_route_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the feed into a new trip store and bring the totals per exact route up to date with it."""
+    store, totals = work_path(spark, "trip_store"), work_path(spark, "route_totals")
+    trip_store.load_trip_store(tables.trip_lines(spark, base), store)
+    route_totals.update_route_totals(spark, store, totals)
+    return route_totals.read_route_totals(spark, totals)
+
+
 def repair_report_archive_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the archive of text reports anew with mended lines; set aside what stays unreadable."""
     root = work_path(spark, "report_archive")

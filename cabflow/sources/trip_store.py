@@ -26,9 +26,10 @@ STORE_SCHEMA = T.StructType(
 )
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that loads add to; empty before the first load."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":  # nothing was loaded yet
             raise
@@ -37,7 +38,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def read_trip_store(spark: SparkSession, store: str) -> DataFrame:
     """All stored trips, each with the line and file that it first came in."""
-    return _read(spark, f"{store}/trips", STORE_SCHEMA)
+    return read_table(spark, f"{store}/trips", STORE_SCHEMA).select(*STORE_SCHEMA.names)
 
 
 def load_trip_store(lines: DataFrame, store: str) -> None:
@@ -47,16 +48,16 @@ def load_trip_store(lines: DataFrame, store: str) -> None:
     their values are; the first to arrive is kept.
     """
     spark = lines.sparkSession
-    fresh = lines.join(_read(spark, f"{store}/files", FILE_SCHEMA), "source_file", "left_anti")
+    fresh = lines.join(read_table(spark, f"{store}/files", FILE_SCHEMA), "source_file", "left_anti")
     trips = (
         clean_grid_trips(parse_trip_lines(fresh))
         .groupBy(*TRIP_COLUMNS)
         .agg(F.min(F.struct("source_file", "line_id")).alias("first"))
         .select("first.line_id", "first.source_file", F.to_date("dropoff_datetime").alias("trip_date"), *TRIP_COLUMNS)
     )
-    span = trips.agg(F.min("trip_date"), F.max("trip_date")).first()
-    if span[0] is not None:
-        stored = read_trip_store(spark, store).where(F.col("trip_date").between(*map(F.lit, span)))
+    dates = [row[0] for row in trips.select("trip_date").distinct().collect()]
+    if dates:
+        stored = read_trip_store(spark, store).where(F.col("trip_date").isin(dates))
         stored = stored.select(*[F.col(c).alias(f"stored_{c}") for c in TRIP_COLUMNS])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in TRIP_COLUMNS])
         added = trips.join(stored, same, "left_anti").repartition("trip_date", F.pmod("line_id", F.lit(8)))
