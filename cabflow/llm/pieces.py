@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 CACHED_SEGMENTS = 1_000_000
+LONGEST_CACHED = 40  # characters; longer segments hardly ever come back
 CACHED_PAIRS = 1_000_000
 BATCH_CHARS = 4_000_000
 
@@ -127,9 +128,11 @@ class PieceEncoder(dict):
         for known, run in groupby(segment, self.pieces.__contains__):
             part = "".join(run)
             ids += self.encode_known(part) if known else [self.byte_ids[b] for b in part.encode()]
-        if len(self) >= CACHED_SEGMENTS:
-            self.clear()
-        self[segment] = found = tuple(ids)
+        found = tuple(ids)
+        if len(segment) <= LONGEST_CACHED:
+            if len(self) >= CACHED_SEGMENTS:
+                self.clear()
+            self[segment] = found
         return found
 
     def encode(self, text: str) -> list[int]:

@@ -73,6 +73,9 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 8000, most_features: int = 2000) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents, half of them toxic if there are enough.
 
+    The model weighs at most ``most_features`` word features: of those at least four times as frequent in toxic documents,
+    the ones that tell most. The limit bounds the model, not the texts that it scores.
+
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic; ``usable`` is a
     condition on doc_id. Labels other than 0 and 1 are left out, and so are null texts.
     With no toxic or no clean document, every text scores the leak.

@@ -174,6 +174,28 @@ def test_archives_keep_each_payload_once(spark, scratch):
     assert {k: r.refers_to for k, r in got.items()} == {5: None, 2: None, 9: 5, 3: None, 4: 3, 1: None}
 
 
+def test_archives_are_cut_by_size_and_resolve_a_very_common_payload(spark, scratch):
+    """Also where rows repeat whole, a page has no number, and columns have the names of a record's own."""
+    pages = [(k, None, "common" if k % 3 else f"page {k} " + "x" * 9000, "extra") for k in range(60)] + [(4, None, "common", "extra"), (None, None, "common", "extra")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, payload_digest string")
+    write_archives(table, f"{scratch}/cut", archive_bytes=40_000, date="2020-02-02T00:00:00Z")
+    archives = spark.read.format("binaryFile").load(f"{scratch}/cut").select("length", "content").collect()
+    assert len(archives) > 3 and max(a.length for a in archives) < 150_000
+    assert all(b"WARC-Date: 2020-02-02T00:00:00Z" in bytes(a.content) for a in archives if a.length)
+    for payloads in (False, True):
+        got = read_archives(spark, f"{scratch}/cut", payloads)
+        expected = sorted((k or -1, 1 if k and k % 3 and k > 1 else None, len(html)) for k, _, html, _ in pages if k != 0) + [(0, None, len(pages[0][2]))]
+        assert sorted((r.page_id if r.page_id is not None else -1, r.refers_to or 0, r.payload_bytes) for r in got.collect()) == sorted((k, to or 0, n) for k, to, n in expected)
+
+
+def test_archives_of_no_pages_and_of_small_payloads(spark, scratch):
+    schema = "page_id long, url string, html string"
+    write_archives(spark.createDataFrame([], schema), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+    write_archives(spark.createDataFrame([(1, "a", "abc"), (2, "a", "abc"), (3, "a", "abcd"), (4, "a", "abcd")], schema), f"{scratch}/small", smallest_payload=4)
+    assert {r.page_id: r.refers_to for r in read_archives(spark, f"{scratch}/small").collect()} == {1: None, 2: None, 3: None, 4: 3}
+
+
 def test_pipeline_takes_documents_through_all_stages(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.columns == ["doc_id", "source", "piece_ids"] and rows.count() > 50

@@ -28,6 +28,12 @@ def test_pieces_equal_the_library(text):
     assert encoder(MODEL).decode(ids) == LIBRARY.decode(ids)
 
 
+def test_long_segments_are_encoded_but_not_kept():
+    codec, long = encoder(MODEL), "ab" * 5000
+    assert codec.encode(long) == LIBRARY.encode(long)
+    assert max(map(len, codec)) < 100
+
+
 def test_documents_are_encoded_whole_with_an_end_id(spark):
     texts = [*ODD, prose(1, 5000)]
     docs = documents(spark, texts).withColumn("piece_ids", F.lit("clashing name"))
