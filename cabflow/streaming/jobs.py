@@ -14,6 +14,7 @@ the same checkpoint resumes where the last committed batch ended.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.config import DEFAULT_GRID, LATENESS_SECONDS, SLIDE_MINUTES, TOP_K, WINDOW_MINUTES, Grid
-from cabflow.functions.clock import elapsed_seconds, instant
+from cabflow.functions.clock import elapsed_seconds, instant, parse_instant
 from cabflow.operators.cleaning import clean_grid_trips
 from cabflow.operators.report import routes_report
 from cabflow.operators.routes import counts_for_key, rank_routes
@@ -60,8 +61,6 @@ SLIDING_RANKING_SCHEMA = T.StructType(
         T.StructField("count", T.LongType(), False),
     ]
 )
-# Given in full, as a table without any trip yet has no files to infer it from.
-STORED_TRIP_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField("dropoff_hour", T.TimestampType(), True)])
 CLEAN_LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType(), True), *TRIP_SCHEMA.fields])
 
 
@@ -144,24 +143,25 @@ def live_report_writer(
     the delay is the time since ``started_at`` (default: when this function
     was built), both truncated to whole seconds.
 
-    Trips are stored per batch and per drop-off hour, so the report reads only
-    the hours its window touches (partition pruning) plus literal-bound
-    row-group skipping inside them.
+    Only trips that the window or a later one can hold are stored, per drop-off hour
+    and batch, and a replayed batch replaces its own. The report opens just the folders of the
+    hours that its window touches, so a trigger costs the same however long the stream has run.
+    Folders ``dropoff_hour=<hours since 1970>`` before the window are never read again and may be deleted.
     """
     started = started_at or dt.datetime.now(dt.timezone.utc)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = clean_grid_trips(batch, grid).withColumn(
-            "dropoff_hour", F.date_trunc("hour", F.col("dropoff_datetime"))
-        )
-        hourly.write.mode("overwrite").partitionBy("dropoff_hour").parquet(f"{trips_table}/batch_id={batch_id}")
-        bounds = live_bounds(minutes, clock)
-        stored = spark.read.schema(STORED_TRIP_SCHEMA).parquet(trips_table).where(
-            F.col("dropoff_hour") >= F.date_trunc("hour", bounds.start)
-        )
-        window = trips_in_window(stored.select(*TRIP_COLUMNS), bounds)
+        now = parse_instant(clock or dt.datetime.now(dt.timezone.utc))
+        bounds = live_bounds(minutes, now)
+        recent = clean_grid_trips(batch, grid).where((F.col("pickup_datetime") >= bounds.start) & (F.col("dropoff_datetime") >= bounds.start))
+        stored = recent.withColumns({"dropoff_hour": F.floor(F.unix_seconds("dropoff_datetime") / 3600), "batch_id": F.lit(batch_id)})
+        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dropoff_hour", "batch_id").parquet(trips_table)
+        last = int(now.timestamp() // 3600)
+        first = int((now.timestamp() - 60 * minutes) // 3600)
+        hours = [_read_or_empty(spark, f"{trips_table}/dropoff_hour={hour}", TRIP_SCHEMA) for hour in range(first, last + 1)]
+        window = trips_in_window(reduce(DataFrame.unionAll, hours), bounds)
         ranking = rank_routes(counts_for_key(window, key, grid), TOP_K, key)
-        delay = elapsed_seconds(instant(started), instant(clock))
+        delay = elapsed_seconds(instant(started), instant(now))
         report = routes_report(ranking, bounds.start, bounds.end, delay)
         write_report(report, report_path)
 

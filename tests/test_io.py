@@ -6,6 +6,7 @@ from cabflow.operators import cleaning
 from cabflow.operators.requests import report_requests_job, spread_request_reports
 from cabflow.plans import flagship
 from cabflow.plans.jobs import append_report_history, run_report_job
+from cabflow.schema import TRIP_COLUMNS
 from cabflow.sources import reports, tables, trips as trip_io
 from tests.edge_trips import write_edge_csv
 
@@ -99,3 +100,25 @@ def test_requests_agree_with_single_reports(spark, sf0001):
             (r.startcell, r.endcell, r["count"]) for r in expected
         ]
     assert spread_request_reports(report_requests_job(requests, trips)).count() == requests.count()
+
+
+def test_inferred_read_guesses_types_and_names_columns_by_position(spark, scratch):
+    # Made-up lines: the second has text where the first has a number, and the third ends early.
+    lines = [
+        "07290D,E7750A,2013-01-01 00:00:00,2013-01-01 00:02:00,120,0.44,-73.956528,40.716976,-73.962440,40.715008,CSH,3,0.50,0.50,0.00,0.00,4.50",
+        "22D70B,3FF2C4,2013-01-01 00:02:00,2013-01-01 00:02:00,0,1,-74,40.5,-73.5,40.25,CRD,27.00,0.00,oops,0.00,0.00,27.50",
+        "0EC22A,778C92,2013-01-01 00:01:00",
+    ]
+    os.makedirs(f"{scratch}/guessed")
+    with open(f"{scratch}/guessed/trips.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    found = trip_io.read_trips_inferred(spark, f"{scratch}/guessed")
+    types = dict(found.dtypes)
+    assert found.columns == TRIP_COLUMNS and len(types) == 17
+    assert {types[c] for c in TRIP_COLUMNS[:2]} == {"string"} and {types[c] for c in TRIP_COLUMNS[2:4]} == {"timestamp"}
+    assert types[TRIP_COLUMNS[4]] == "int" and {types[c] for c in TRIP_COLUMNS[5:10]} == {"double"}
+    assert types[TRIP_COLUMNS[13]] == "string" and types[TRIP_COLUMNS[16]] == "double"
+    rows = {r[0]: r for r in found.collect()}
+    assert rows["07290D"][4:10] == (120, 0.44, -73.956528, 40.716976, -73.96244, 40.715008)
+    assert rows["22D70B"][11:] == (27.0, 0.0, "oops", 0.0, 0.0, 27.5)
+    assert str(rows["0EC22A"][2]) == "2013-01-01 00:01:00" and set(rows["0EC22A"][3:]) == {None}

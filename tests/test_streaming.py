@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -157,3 +158,27 @@ def test_live_report_before_the_first_clean_trip(spark, scratch):
     live_report_writer(spark, f"{scratch}/trips", f"{scratch}/report", clock="2013-03-12 19:00:00")(spark.createDataFrame([], TRIP_SCHEMA), 0)
     (row,) = read_report(spark, f"{scratch}/report").collect()
     assert row[2] is None
+
+
+def test_live_report_follows_its_window_over_batches_restarts_and_hours(spark, sf0001, scratch):
+    from cabflow.operators.cleaning import clean_grid_trips
+    from cabflow.sources.reports import read_report
+    from cabflow.streaming.jobs import live_report_writer
+
+    trips = tables.taxi_trips(spark, sf0001)
+    hours = clean_grid_trips(trips).groupBy(F.date_format("pickup_datetime", "yyyy-MM-dd HH:00:00").alias("hour")).count()
+    busiest = dt.datetime.fromisoformat(hours.orderBy(F.desc("count"), "hour").first()["hour"])
+    clocks = [str(busiest + dt.timedelta(minutes=m)) for m in (58, 59, 70)]  # the last window spans two hours
+    parts = [trips.where(F.pmod(F.xxhash64("medallion", "pickup_datetime"), F.lit(3)) == part) for part in range(3)]
+    started = "2013-01-01 00:00:00"
+    arrived = trips.limit(0)
+    for batch_id, (clock, part) in enumerate(zip(clocks, parts, strict=True)):
+        arrived = arrived.unionAll(part)
+        for _ in range(2):  # a restarted stream may repeat its last batch
+            live_report_writer(spark, f"{scratch}/trips", f"{scratch}/report", minutes=60, clock=clock, started_at=started)(part, batch_id)
+            expected = flagship.routes_report_of(arrived, started, clock, live_flag="Y", minutes=60, as_of=clock).first()
+            got = read_report(spark, f"{scratch}/report").first()
+            assert expected[2] is not None and list(map(str, got)) == list(map(str, expected))
+    stored = spark.read.parquet(f"{scratch}/trips")
+    assert 0 < stored.count() < clean_grid_trips(trips).count()
+    assert stored.where(F.col("dropoff_datetime") < F.lit(clocks[0]).cast("timestamp") - F.expr("interval 60 minutes")).count() == 0
