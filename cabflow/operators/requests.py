@@ -7,19 +7,17 @@ requests are answered together:
    for the exact key ``cell``, defaults for nulls) and their windows computed;
    replay windows share the latest clean in-grid drop-off.
 2. Identical windows are answered once.
-3. Time is cut into buckets. Routes are counted once per bucket, and a window
-   adds up the counts of the buckets that lie wholly inside it. Single trips are
-   tested only against windows that begin or end in one of their buckets, so
-   overlapping windows don't multiply the trips.  The window side is small and is
-   broadcast when Spark's size estimate allows; otherwise both sides shuffle on
-   the bucket, and AQE splits a hot bucket.
-4. Both kinds of counts are summed per (window, route) and ranked per window, keeping at most the largest requested depth
-   per window and task before the shuffle.
+3. Windows that end on the same day are answered together. Their trips are dealt by route, each trip once, so that a task
+   has all trips of a route and can count it in every window that holds it.
+4. A task passes on only its first routes of each window, as many as a request asks for. What is shuffled therefore grows with
+   the trips and with the windows, but not with their product, however much the windows overlap.
 5. Each request takes its own first k routes, as a rank-sorted array.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +31,10 @@ from cabflow.operators.grid import end_cell, start_cell
 from cabflow.schema import COORD_KEY
 from cabflow.operators.windows import latest_kept_dropoff_micros
 
-# Width of the time buckets used to range-join trips to request windows.
-BUCKET_MINUTES = 30
+DAY_MICROS = 86_400_000_000
+# Trips of a day's windows that one task counts at a time, about.
+TRIPS_PER_GROUP = 1_000_000
+ROUTE_KEY = [*COORD_KEY, "startcell", "endcell"]
 
 ROUTE_STRUCT = "struct<startcell:string,endcell:string,count:bigint>"
 
@@ -81,56 +81,70 @@ def request_windows(requests: DataFrame, replay_end_micros: int | None) -> DataF
     )
 
 
-def _bucket(ts: Column, width_seconds: int) -> Column:
-    return F.floor(F.unix_seconds(ts) / F.lit(width_seconds))
-
-
 def _route(cell: bool, grid: Grid) -> Column:
     """A trip's route: cell labels without coordinates, or coordinates without labels, which only ranked routes get."""
     labels = (start_cell(grid), end_cell(grid)) if cell else [F.lit(None).cast("string")] * 2
     coords = [(F.lit(None).cast("double") if cell else F.col(c)).alias(c) for c in COORD_KEY]
-    return F.struct(F.lit(cell).alias("cell"), labels[0].alias("startcell"), labels[1].alias("endcell"), *coords)
+    return F.struct(*coords, labels[0].alias("startcell"), labels[1].alias("endcell"))
 
 
-def window_route_counts(
-    trips: DataFrame, windows: DataFrame, grid: Grid = DEFAULT_GRID, bucket_minutes: int = BUCKET_MINUTES
-) -> DataFrame:
-    """Trips per window and route, of the trips with both times inside the window.
+def count_held_trips(trips: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+    """Count routes in each window and keep the window's first k, or all where k is null.
 
-    ``windows`` has distinct (window_start, window_end, cell). A trip spans the buckets from that of its earlier
-    time to that of its later one.
+    ``trips`` has all trips of its routes, with their earlier and later time; ``windows`` has start, end, cell and k.
     """
-    width = bucket_minutes * 60
-    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    placed = trips.withColumn("_from", _bucket(F.least(pickup, dropoff), width)).withColumn("_to", _bucket(F.greatest(pickup, dropoff), width))
-    spans = windows.select(
-        "window_start",
-        "window_end",
-        "cell",
-        _bucket(F.col("window_start"), width).alias("_first"),
-        _bucket(F.col("window_end"), width).alias("_last"),
-    )
-    group = ["window_start", "window_end", "cell", "startcell", "endcell", *COORD_KEY]
+    trips = trips.sort_values("earlier", ignore_index=True)
+    grouped = trips.groupby(ROUTE_KEY, dropna=False, sort=True)
+    routes = grouped.head(1)[ROUTE_KEY]
+    number = grouped.ngroup().to_numpy()  # in the order that breaks ties
+    routes = routes.iloc[np.argsort(number[routes.index])]
+    earlier, later = trips["earlier"].to_numpy(), trips["later"].to_numpy()
+    begins, ends = np.searchsorted(earlier, windows["start"]), np.searchsorted(earlier, windows["end"], "right")
+    picked, counts, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at, (begin, end, last, k) in enumerate(zip(begins, ends, windows["end"], windows["k"], strict=True)):
+        held, count = np.unique(number[begin:end][later[begin:end] <= last], return_counts=True)
+        if k < len(held):
+            order = count * len(routes) - held  # higher counts first, then lower numbers
+            first = np.argpartition(-order, int(k))[: max(int(k), 0)]
+            held, count = held[first], count[first]
+        picked.append(held)
+        counts.append(count)
+        owner.append(np.full(len(held), at))
+    found = routes.iloc[np.concatenate(picked)].reset_index(drop=True)
+    spans = windows[["start", "end", "cell"]].iloc[np.concatenate(owner)].reset_index(drop=True)
+    return pd.concat([spans, found], axis=1).assign(count=np.concatenate(counts))
+
+
+def window_route_counts(trips: DataFrame, windows: DataFrame, grid: Grid = DEFAULT_GRID, k: str = "null") -> DataFrame:
+    """Trips per window and route, of the trips with both times inside the window.
 
-    per_bucket = (
-        placed.select("_from", "_to", F.inline(F.array(_route(False, grid), _route(True, grid))))
-        .groupBy("_from", "_to", "cell", "startcell", "endcell", *COORD_KEY)
-        .agg(F.count("*").alias("count"))
+    ``windows`` has distinct (window_start, window_end, cell). With ``k``, an expression over its columns, a window's first
+    k routes are among those returned, with their full counts, and most others are left out.
+    """
+    pickup, dropoff = F.unix_micros("pickup_datetime"), F.unix_micros("dropoff_datetime")
+    timed = trips.where("pickup_datetime is not null and dropoff_datetime is not null").select(
+        *COORD_KEY, F.least(pickup, dropoff).alias("earlier"), F.greatest(pickup, dropoff).alias("later")
     )
-    whole = F.when(F.col("_last") - F.col("_first") > 1, F.sequence(F.col("_first") + 1, F.col("_last") - 1))
-    inside = spans.withColumn("_to", F.explode(whole)).drop("_last")
-    inner = per_bucket.join(inside, ["_to", "cell"]).where(F.col("_from") > F.col("_first")).select(*group, "count")
+    groups = timed.count() // TRIPS_PER_GROUP + 1
 
-    def sides(first: str, last: str) -> Column:
-        return F.inline(F.array(*[F.struct(F.lit(side).alias("_side"), F.col(c).alias("_edge")) for side, c in (("start", first), ("end", last))]))
+    def day(micros: Column) -> Column:
+        return F.floor(micros / F.lit(DAY_MICROS))
 
-    # A trip that meets both ends of a window counts at its start.
-    once = (F.col("_side") == "start") | (F.col("_from") != F.col("_first"))
-    held = pickup.between(F.col("window_start"), F.col("window_end")) & dropoff.between(F.col("window_start"), F.col("window_end"))
-    met = placed.select("*", sides("_from", "_to")).join(spans.select("*", sides("_first", "_last")), ["_side", "_edge"]).where(once & held)
+    asked = windows.select(F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("end"), "cell", F.expr(k).cast("double").alias("k"))
+    asked = asked.where(F.col("start") <= F.col("end")).withColumn("part", day(F.col("end")))
+    parts = asked.groupBy("part", "cell").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    days = parts.withColumn("day", F.explode(F.sequence(day(F.col("first")), day(F.col("last")))))
+    near = timed.withColumn("day", day(F.col("earlier"))).join(F.broadcast(days), "day").where("earlier >= first and later <= last")
     route = F.when(F.col("cell"), _route(True, grid)).otherwise(_route(False, grid))
-    edge = met.select("window_start", "window_end", route.alias("_route")).select("window_start", "window_end", "_route.*").groupBy(*group).agg(F.count("*").alias("count"))
-    return inner.unionByName(edge).groupBy(*group).agg(F.sum("count").alias("count"))
+    dealt = near.select("part", "cell", "earlier", "later", route.alias("route")).select(
+        F.col("part").alias("part"), F.col("cell").alias("cell"), F.pmod(F.xxhash64("route"), F.lit(groups)).alias("group"), "earlier", "later", "route.*"
+    )
+    repeated = asked.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+
+    by = ["part", "cell", "group"]
+    schema = "start long, end long, cell boolean, " + ", ".join(f"{c} double" for c in COORD_KEY) + ", startcell string, endcell string, count long"
+    counted = dealt.groupBy(*by).cogroup(repeated.groupBy(*by)).applyInPandas(count_held_trips, schema)
+    return counted.select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros("end").alias("window_end"), "cell", "startcell", "endcell", *COORD_KEY, "count")
 
 
 def rank_mixed_routes(counts: DataFrame, k: int) -> DataFrame:
@@ -152,7 +166,6 @@ def report_requests_job(
     requests: DataFrame,
     trips: DataFrame,
     grid: Grid = DEFAULT_GRID,
-    bucket_minutes: int = BUCKET_MINUTES,
 ) -> DataFrame:
     """One row per request: its window, its first k routes in rank order, its delay."""
     keep = clean_predicate() & grid_predicate(grid)
@@ -173,7 +186,7 @@ def report_requests_job(
         # Literal bounds over all windows reach the scan and skip row groups outside them.
         lo, hi = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
         clean = clean.where(F.col("pickup_datetime").between(lo, hi) & F.col("dropoff_datetime").between(lo, hi))
-    ranked = rank_mixed_routes(window_route_counts(clean, windows, grid, bucket_minutes), max_k)
+    ranked = rank_mixed_routes(window_route_counts(clean, windows, grid, "k"), max_k)
     picked = (
         asked.select("request_id", "window_start", "window_end", "cell", "k")
         .join(ranked, ["window_start", "window_end", "cell"])

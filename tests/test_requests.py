@@ -33,3 +33,17 @@ def test_cell_windows_count_cells(spark):
     windows = spark.createDataFrame([(at(0), at(30), True), (at(-90), at(90), True)], ["window_start", "window_end", "cell"])
     rows = window_route_counts(trips, windows).where(F.col("startcell").rlike(r"^\d+\.\d+$")).collect()
     assert sorted(r["count"] for r in rows) == [2, 2]
+
+
+def test_only_leading_routes_of_a_window_are_passed_on(spark):
+    # Forty routes of one trip each, and one of two trips: ties go to the smaller coordinates.
+    trips = [(at(i % 20), at(i % 20 + 5), -74.0, 40.7, -73.9, 40.7 + i % 41 / 1000) for i in range(42)]
+    windows = [(at(-start), at(30 + start), False, 3) for start in range(50)]
+    counted = window_route_counts(
+        spark.createDataFrame(trips, ["pickup_datetime", "dropoff_datetime", *COORD_KEY]),
+        spark.createDataFrame(windows, ["window_start", "window_end", "cell", "k"]),
+        k="k",
+    )
+    rows = counted.groupBy("window_start").agg(F.sort_array(F.collect_list(F.struct("dropoff_latitude", "count"))).alias("routes")).collect()
+    assert len(rows) == 50
+    assert {tuple(map(tuple, r["routes"])) for r in rows} == {((40.7, 2), (40.7 + 1 / 1000, 1), (40.7 + 2 / 1000, 1))}
