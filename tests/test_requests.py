@@ -47,3 +47,12 @@ def test_only_leading_routes_of_a_window_are_passed_on(spark):
     rows = counted.groupBy("window_start").agg(F.sort_array(F.collect_list(F.struct("dropoff_latitude", "count"))).alias("routes")).collect()
     assert len(rows) == 50
     assert {tuple(map(tuple, r["routes"])) for r in rows} == {((40.7, 2), (40.7 + 1 / 1000, 1), (40.7 + 2 / 1000, 1))}
+
+
+def test_leading_cell_routes_come_with_full_counts(spark):
+    # Two trips between one pair of cells and one between another, in forty windows that overlap.
+    ends = [(-74.0, 40.7, -73.9, 40.8), (-74.0, 40.7, -73.9, 40.8), (-73.9, 40.8, -74.0, 40.7)]
+    trips = spark.createDataFrame([(at(1 + i), at(9 + i), *route) for i, route in enumerate(ends)], ["pickup_datetime", "dropoff_datetime", *COORD_KEY])
+    windows = spark.createDataFrame([(at(-start), at(30), True, 1) for start in range(40)], ["window_start", "window_end", "cell", "k"])
+    rows = window_route_counts(trips, windows, k="k").collect()
+    assert [r["count"] for r in rows] == [2] * 40
