@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so that later jobs neither repeat the work nor
     depend on an executor that may be lost. The shuffle files behind the table are deleted.
     """
+    return _written(df, work_path(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with session_conf(df.sparkSession, FREE_SHUFFLES):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def saved_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``saved``, for a table that only the jobs of a block read: its files are deleted at the end of the block."""
     spark = df.sparkSession
     path = work_path(spark, name)
-    with session_conf(spark, FREE_SHUFFLES):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def join_frequent(rows: DataFrame, found: DataFrame, keys: list[str], total: int, often: str = "n") -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import join_frequent, saved
+from cabflow.llm.common import join_frequent, saved, saved_for_now
 from cabflow.llm.components import components
 from cabflow.llm.similar import NGRAM, band_keys, ngrams
 from cabflow.llm.wordhash import BASE, MIX, hashed_words, mixed, powers
@@ -250,10 +250,10 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stay, but for the first or last word of a paragraph that is alike without being equal. Repeats within one document don't count. Null texts and those of under twenty words have none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = saved(docs.mapInArrow(paragraphs, "doc_id long, word int, keys array<long>"), "paragraphs")
-    keyed = rows.select("doc_id", "word", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").select("key", "n")
-    places = saved(join_frequent(keyed, shared, ["key"], BANDS * rows.count()).select("doc_id", "word").distinct(), "shared-places")
+    with saved_for_now(docs.mapInArrow(paragraphs, "doc_id long, word int, keys array<long>"), "paragraphs") as rows:
+        keyed = rows.select("doc_id", "word", F.explode("keys").alias("key"))
+        shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last").select("key", "n")
+        places = saved(join_frequent(keyed, shared, ["key"], BANDS * rows.count()).select("doc_id", "word").distinct(), "shared-places")
     found = saved(with_wanted(docs, places, "word").mapInArrow(described, DESCRIBED), "shared-paragraphs")
     total = found.count()
 
