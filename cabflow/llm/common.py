@@ -13,6 +13,8 @@ from cabflow.session import session_conf, work_path
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Deletes the shuffle files of a job as soon as it ends. Otherwise they stay until the driver collects its garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Rows go to Python in batches of so many bytes at most, as ten thousand long texts at once would take much memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,7 +36,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    with session_conf(df.sparkSession, FREE_SHUFFLES):
+    with session_conf(df.sparkSession, FREE_SHUFFLES | SMALL_BATCHES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -35,7 +35,7 @@ def features(word: str) -> list[str]:
 class WordWeights(dict):
     """The total weight of each word seen so far; forgets all of them when there are too many."""
 
-    def __init__(self, weights: dict[str, float], most: int = 500_000) -> None:
+    def __init__(self, weights: dict[str, float], most: int = 50_000) -> None:
         super().__init__()
         self.weights, self.most = weights, most
 
