@@ -7,10 +7,10 @@ requests are answered together:
    for the exact key ``cell``, defaults for nulls) and their windows computed;
    replay windows share the latest clean in-grid drop-off.
 2. Identical windows are answered once.
-3. Windows that end on the same day are answered together. Their trips are dealt by route, each trip once, so that a task
-   has all trips of a route and can count it in every window that holds it.
-4. A task passes on only its first routes of each window, as many as a request asks for. What is shuffled therefore grows with
-   the trips and with the windows, but not with their product, however much the windows overlap.
+3. Windows that end on the same day are answered together. Their trips are dealt by pair of cells, each trip once, so that
+   a task has all trips of a pair, and of each exact route in it, and can count them in every window that holds them.
+4. A task passes on only its first routes of each window, as many as a request asks for. What is shuffled is therefore mostly
+   the trips, once each, however many windows hold them.
 5. Each request takes its own first k routes, as a rank-sorted array.
 """
 
@@ -28,13 +28,12 @@ from cabflow.operators.cleaning import clean_predicate
 from cabflow.operators.grid import grid_predicate
 from cabflow.functions.labels import dropoff_label, pickup_label
 from cabflow.operators.grid import end_cell, start_cell
-from cabflow.schema import COORD_KEY
+from cabflow.schema import CELL_KEY, COORD_KEY
 from cabflow.operators.windows import latest_kept_dropoff_micros
 
 DAY_MICROS = 86_400_000_000
 # Trips of a day's windows that one task counts at a time, about.
 TRIPS_PER_GROUP = 1_000_000
-ROUTE_KEY = [*COORD_KEY, "startcell", "endcell"]
 
 ROUTE_STRUCT = "struct<startcell:string,endcell:string,count:bigint>"
 
@@ -81,11 +80,40 @@ def request_windows(requests: DataFrame, replay_end_micros: int | None) -> DataF
     )
 
 
-def _route(cell: bool, grid: Grid) -> Column:
-    """A trip's route: cell labels without coordinates, or coordinates without labels, which only ranked routes get."""
-    labels = (start_cell(grid), end_cell(grid)) if cell else [F.lit(None).cast("string")] * 2
-    coords = [(F.lit(None).cast("double") if cell else F.col(c)).alias(c) for c in COORD_KEY]
-    return F.struct(*coords, labels[0].alias("startcell"), labels[1].alias("endcell"))
+def _packed_ends() -> list[Column]:
+    """A trip's ends, each as one number where it lies on whole millionths of a degree, as most do, else as coordinates.
+
+    This halves what a trip takes in a shuffle. :func:`_unpacked_ends` gives back the same coordinates.
+    """
+    columns = []
+    for end in ("pickup", "dropoff"):
+        lon, lat = F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
+        x, y = F.rint(lon * 1e6), F.rint(lat * 1e6)
+        whole = (F.abs(lon) <= 360) & (F.abs(lat) <= 360) & (x / 1e6 == lon) & (y / 1e6 == lat)
+        columns.append(F.when(whole, F.shiftleft(x.cast("long"), 32) + y.cast("long")).alias(end))
+        columns += [F.when(~F.coalesce(whole, F.lit(False)), c).alias(f"{end}_{name}") for c, name in ((lon, "longitude"), (lat, "latitude"))]
+    return columns
+
+
+def _unpacked_ends() -> list[Column]:
+    columns = []
+    for end in ("pickup", "dropoff"):
+        y = F.shiftright(F.shiftleft(end, 32), 32)
+        x = F.shiftright(F.col(end) - y, 32)
+        columns += [F.coalesce(v / 1e6, F.col(f"{end}_{name}")).alias(f"{end}_{name}") for v, name in ((x, "longitude"), (y, "latitude"))]
+    return columns
+
+
+def deal_trips(trips: DataFrame, groups: int, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Bring all trips of a part and a pair of cells together, and label their cells.
+
+    ``trips`` has a part, both coordinates and an earlier and a later time. Labels are made after the shuffle, and again
+    before it only to choose a group.
+    """
+    group = F.pmod(F.xxhash64(start_cell(grid), end_cell(grid)), F.lit(groups)).alias("group")
+    dealt = trips.select(F.col("part").alias("part"), group, "earlier", "later", *_packed_ends()).repartition("part", "group")
+    whole = dealt.select("part", "group", "earlier", "later", *_unpacked_ends())
+    return whole.select("*", start_cell(grid).alias("startcell"), end_cell(grid).alias("endcell"))
 
 
 def count_held_trips(trips: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
@@ -94,8 +122,13 @@ def count_held_trips(trips: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame
     ``trips`` has all trips of its routes, with their earlier and later time; ``windows`` has start, end, cell and k.
     """
     trips = trips.sort_values("earlier", ignore_index=True)
-    grouped = trips.groupby(ROUTE_KEY, dropna=False, sort=True)
-    routes = grouped.head(1)[ROUTE_KEY]
+    return pd.concat([_count_routes(trips, asked, CELL_KEY if cell else COORD_KEY) for cell, asked in windows.groupby("cell")])
+
+
+def _count_routes(trips: pd.DataFrame, windows: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    """Count the routes of one kind. Cell routes have labels without coordinates, exact routes coordinates without labels."""
+    grouped = trips.groupby(key, dropna=False, sort=True)
+    routes = grouped.head(1)[key]
     number = grouped.ngroup().to_numpy()  # in the order that breaks ties
     routes = routes.iloc[np.argsort(number[routes.index])]
     earlier, later = trips["earlier"].to_numpy(), trips["later"].to_numpy()
@@ -111,8 +144,9 @@ def count_held_trips(trips: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame
         counts.append(count)
         owner.append(np.full(len(held), at))
     found = routes.iloc[np.concatenate(picked)].reset_index(drop=True)
+    found = found.assign(**{c: np.nan for c in COORD_KEY if c not in key}, **{c: None for c in CELL_KEY if c not in key})
     spans = windows[["start", "end", "cell"]].iloc[np.concatenate(owner)].reset_index(drop=True)
-    return pd.concat([spans, found], axis=1).assign(count=np.concatenate(counts))
+    return pd.concat([spans, found[[*COORD_KEY, *CELL_KEY]]], axis=1).assign(count=np.concatenate(counts))
 
 
 def window_route_counts(trips: DataFrame, windows: DataFrame, grid: Grid = DEFAULT_GRID, k: str = "null") -> DataFrame:
@@ -132,18 +166,14 @@ def window_route_counts(trips: DataFrame, windows: DataFrame, grid: Grid = DEFAU
 
     asked = windows.select(F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("end"), "cell", F.expr(k).cast("double").alias("k"))
     asked = asked.where(F.col("start") <= F.col("end")).withColumn("part", day(F.col("end")))
-    parts = asked.groupBy("part", "cell").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    parts = asked.groupBy("part").agg(F.min("start").alias("first"), F.max("end").alias("last"))
     days = parts.withColumn("day", F.explode(F.sequence(day(F.col("first")), day(F.col("last")))))
     near = timed.withColumn("day", day(F.col("earlier"))).join(F.broadcast(days), "day").where("earlier >= first and later <= last")
-    route = F.when(F.col("cell"), _route(True, grid)).otherwise(_route(False, grid))
-    dealt = near.select("part", "cell", "earlier", "later", route.alias("route")).select(
-        F.col("part").alias("part"), F.col("cell").alias("cell"), F.pmod(F.xxhash64("route"), F.lit(groups)).alias("group"), "earlier", "later", "route.*"
-    )
     repeated = asked.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
-    by = ["part", "cell", "group"]
+    by = ["part", "group"]
     schema = "start long, end long, cell boolean, " + ", ".join(f"{c} double" for c in COORD_KEY) + ", startcell string, endcell string, count long"
-    counted = dealt.groupBy(*by).cogroup(repeated.groupBy(*by)).applyInPandas(count_held_trips, schema)
+    counted = deal_trips(near, groups, grid).groupBy(*by).cogroup(repeated.groupBy(*by)).applyInPandas(count_held_trips, schema)
     return counted.select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros("end").alias("window_end"), "cell", "startcell", "endcell", *COORD_KEY, "count")
 
 

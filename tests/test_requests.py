@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cabflow.operators.requests import window_route_counts
+from cabflow.operators.requests import deal_trips, window_route_counts
 from cabflow.schema import COORD_KEY
 
 BASE = dt.datetime(2013, 3, 12, 10)
@@ -56,3 +56,18 @@ def test_leading_cell_routes_come_with_full_counts(spark):
     windows = spark.createDataFrame([(at(-start), at(30), True, 1) for start in range(40)], ["window_start", "window_end", "cell", "k"])
     rows = window_route_counts(trips, windows, k="k").collect()
     assert [r["count"] for r in rows] == [2] * 40
+
+
+def test_exact_and_cell_windows_share_each_trip(spark):
+    # Ends on whole millionths of a degree, between them, and missing: all come through the shuffle as they were.
+    ends = [(-73.985501, 40.758003, -73.7781, 40.6413), (-74.0 + 1 / 3e5, 40.7, -73.9, 40.7 + 1e-9), (-74.913585, None, -73.9, 40.8)]
+    near = spark.createDataFrame([(0, 10 * i, 10 * i + 5, *e) for i, e in enumerate(ends)], f"part long, earlier long, later long, {', '.join(c + ' double' for c in COORD_KEY)}")
+    assert sorted(tuple(r) for r in deal_trips(near, 7).select("earlier", *COORD_KEY).collect()) == [(10 * i, *e) for i, e in enumerate(ends)]
+
+    trips = spark.createDataFrame([(at(1), at(9), *ends[0]), (at(2), at(8), *ends[1]), (at(3), at(8), *ends[1])], ["pickup_datetime", "dropoff_datetime", *COORD_KEY])
+    windows = spark.createDataFrame([(at(0), at(30), cell) for cell in (True, False)], ["window_start", "window_end", "cell"])
+    counted = window_route_counts(trips, windows)
+    assert {tuple(r[c] for c in COORD_KEY): r["count"] for r in counted.where("not cell").collect()} == {ends[0]: 1, ends[1]: 2}
+    assert sorted(r["count"] for r in counted.where("cell and pickup_longitude is null").collect()) == [1, 2]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "startcell" not in plan.split("RepartitionByExpression")[1]
