@@ -12,7 +12,9 @@ WAY = ["pickup_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longit
 
 @pytest.fixture(scope="module")
 def trips(spark, sf001):
-    return clean_grid_trips(tables.taxi_trips(spark, sf001)).cache()
+    trips = clean_grid_trips(tables.taxi_trips(spark, sf001)).cache()
+    yield trips
+    trips.unpersist()
 
 
 def test_quotes_are_much_closer_than_the_median_fare(spark, trips, scratch):
